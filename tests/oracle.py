@@ -1,0 +1,88 @@
+"""Compare a Spark job with the DuckDB statement stored beside it."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+
+import duckdb
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+
+def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def _normal(value):
+    if value is None:
+        return None
+    if isinstance(value, float) and math.isnan(value):
+        return None
+    if isinstance(value, (np.ndarray, list, tuple)):
+        return tuple(_normal(v) for v in value)
+    if isinstance(value, (np.floating,)):
+        return None if math.isnan(float(value)) else float(value)
+    if isinstance(value, (np.integer,)):
+        return int(value)
+    if isinstance(value, pd.Timestamp):
+        return value.date() if value == value.normalize() else value.to_pydatetime()
+    return value
+
+
+def _rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
+    out = []
+    for rec in pdf[columns].itertuples(index=False, name=None):
+        out.append(tuple(_normal(v) for v in rec))
+    return out
+
+
+def _sort_key(row: tuple):
+    def k(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, float):
+            return (1, round(v, 6))
+        if isinstance(v, (int, bool)):
+            return (1, v)
+        return (2, str(v))
+    return tuple(k(v) for v in row)
+
+
+def _close(a, b, rel: float) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
+    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
+        return str(a)[:10] == str(b)[:10] if len(str(a)) == 10 or len(str(b)) == 10 else a == b
+    return a == b
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, rel: float = 1e-7, ordered: bool = False) -> int:
+    """Assert the Spark result equals the DuckDB result as a multiset of rows.
+
+    Columns must carry the same names in the same order. Doubles compare with
+    a relative tolerance. Returns the number of rows compared.
+    """
+    got = result.toPandas()
+    want = duckdb_result(sql, data_dir)
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    cols = list(got.columns)
+    g, w = _rows(got, cols), _rows(want, cols)
+    assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
+    if not ordered:
+        g, w = sorted(g, key=_sort_key), sorted(w, key=_sort_key)
+    for i, (a, b) in enumerate(zip(g, w)):
+        ok = all(_close(x, y, rel) for x, y in zip(a, b))
+        assert ok, f"row {i} differs:\n spark {a}\n duckdb {b}"
+    return len(g)
