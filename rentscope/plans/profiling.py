@@ -246,11 +246,13 @@ def approximate_distinct_counts(snapshots: DataFrame, reviews: DataFrame, rsd: f
         F.approx_count_distinct("reviewer_id", rsd).alias("guest_reviews.reviewer_id"),
         F.approx_count_distinct("id", rsd).alias("guest_reviews.id"),
     )
-    one = s.crossJoin(r)
-    return one.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("bigint").alias("estimate"))
-        for c in one.columns
-    ])))
+    def long(one: DataFrame) -> DataFrame:
+        return one.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("bigint").alias("estimate"))
+            for c in one.columns
+        ])))
+
+    return long(s).unionByName(long(r))
 
 
 # ---- loaders: read the tables from a folder and run the report -------------
