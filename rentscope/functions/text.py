@@ -101,13 +101,20 @@ def human_label(c: ColumnOrName) -> Column:
     return F.initcap(F.replace(_col(c), F.lit("_"), F.lit(" ")))
 
 
+def two_decimals(c: ColumnOrName) -> Column:
+    """A number with exactly two decimals and no grouping, rounded half-even on
+    the exact binary value (``format_number`` uses DecimalFormat, which does
+    that; ``format_string('%.2f')`` rounds the shortest decimal form half-up)."""
+    return F.regexp_replace(F.format_number(_col(c), 2), ",", "")
+
+
 def dollars(c: ColumnOrName, thousands: bool = False) -> Column:
     """Money as text with two decimals: ``$1234.50`` or, with ``thousands``, ``$1,234.50``."""
     x = _col(c)
-    body = F.format_number(x, 2) if thousands else F.format_string("%.2f", x)
+    body = F.format_number(x, 2) if thousands else two_decimals(x)
     return F.concat(F.lit("$"), body)
 
 
 def percent_text(c: ColumnOrName) -> Column:
     """A percentage with two decimals and a '%' sign, e.g. ``-3.10%``."""
-    return F.concat(F.format_string("%.2f", _col(c)), F.lit("%"))
+    return F.concat(two_decimals(c), F.lit("%"))
