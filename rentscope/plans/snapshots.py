@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.functions.text import (
@@ -10,6 +10,7 @@ from rentscope.functions.text import (
     parse_price, parse_rate, sanitize_text, year_month,
 )
 from rentscope.operators.reshape import distinct_by_key
+from rentscope.operators.sampling import seeded_hash
 from rentscope.sources.tables import read_table
 
 SNAPSHOT_KEY = ["id", "scrape_id"]
@@ -84,11 +85,6 @@ def temporal_split(snapshots: DataFrame, cutoff: str = "2025-06") -> DataFrame:
     return rows.withColumn("split", F.when(F.col("year_month") < cutoff, "train").otherwise("val"))
 
 
-def seeded_hash(seed: int, *cols: Column) -> Column:
-    """A reproducible pseudo-random order key: xxhash64 of the seed and the columns."""
-    return F.xxhash64(F.lit(seed), *cols)
-
-
 def sample_listing_histories(snapshots: DataFrame, n_ids: int = 20, seed: int = 42) -> DataFrame:
     """Every row of ``n_ids`` listing ids chosen at random (reproducible by ``seed``).
 
