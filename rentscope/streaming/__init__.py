@@ -1,0 +1 @@
+"""Incremental jobs: monthly scrape merges and streaming review counts."""
