@@ -118,3 +118,13 @@ def dollars(c: ColumnOrName, thousands: bool = False) -> Column:
 def percent_text(c: ColumnOrName) -> Column:
     """A percentage with two decimals and a '%' sign, e.g. ``-3.10%``."""
     return F.concat(two_decimals(c), F.lit("%"))
+
+
+def ablation_axis(label: ColumnOrName) -> Column:
+    """The axis named in an ablation label such as ``['location']`` (empty for the baseline run)."""
+    return F.regexp_extract(_col(label), r"\['([a-z_]+)'\]", 1)
+
+
+def expert_label(column_name: ColumnOrName) -> Column:
+    """``peak_price_location`` to ``Expert: location``."""
+    return F.regexp_replace(_col(column_name), r"^peak_price_", "Expert: ")

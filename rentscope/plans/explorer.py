@@ -96,6 +96,19 @@ def explorer_filter_defaults(scores: DataFrame, model_name: str = ADDITIVE) -> D
     )
 
 
+def clamp_range(requested: tuple[float, float], bounds: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Clamp a requested slider range into the data's [lo, hi] (``bounds`` is the
+    one-row result of ``explorer_filter_defaults``)."""
+    a, b = (F.lit(float(x)) for x in requested)
+    return bounds.select(F.least(F.greatest(a, F.col(lo)), F.col(hi)).alias("from"),
+                         F.least(F.greatest(b, F.col(lo)), F.col(hi)).alias("to"))
+
+
+def neighbourhood_baselines(scores: DataFrame, model_name: str = ADDITIVE) -> DataFrame:
+    """Distinct (neighbourhood, log baseline) pairs shown on the map."""
+    return scores.where(F.col("model_name") == model_name).select("neighbourhood_cleansed", "p_base_log").distinct()
+
+
 FACET_COLUMNS = ["neighbourhood_cleansed", "room_type", "property_type"]
 
 

@@ -117,20 +117,21 @@ def box_summary_by_category(snapshots: DataFrame, category: str = "room_type") -
 
 
 def _pairwise_corr(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered column pair in one aggregation.
+    """Pearson correlation of every ordered column pair, a = b included.
 
-    Zero variance gives null (Spark returns NaN there).
+    One aggregation computes each unordered pair once; the ordered rows mirror
+    it. Zero variance gives null (Spark returns NaN there).
     """
-    pairs = [(a, b) for a in columns for b in columns]
-    exprs = [F.corr(a, b).alias(f"{i}") for i, (a, b) in enumerate(pairs)]
-    one = rows.agg(*exprs)
-    items = [
-        (str(i), F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                          F.when(F.isnan(F.col(str(i))), F.lit(None).cast("double"))
-                          .otherwise(F.col(str(i))).alias("corr")))
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return one.select(F.inline(F.array(*[e for _, e in items])))
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    one = rows.agg(*[F.corr(columns[i], columns[j]).alias(f"c{i}_{j}") for i, j in pairs])
+
+    def value(i: int, j: int):
+        c = F.col(f"c{min(i, j)}_{max(i, j)}")
+        return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+
+    items = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), value(i, j).alias("corr"))
+             for i, a in enumerate(columns) for j, b in enumerate(columns)]
+    return one.select(F.inline(F.array(*items)))
 
 
 def correlation_matrix(snapshots: DataFrame) -> DataFrame:
