@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are broadcast; a few MB at most.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def checked_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``lookup`` for broadcast only when its row count is within ``max_rows``.
+
+    For lookup tables whose size follows the data (one row per neighbourhood,
+    per vocabulary value, per context): the count is one small job, and a
+    table above the limit is left to a shuffle join planned by AQE.
+    """
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
