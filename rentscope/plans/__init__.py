@@ -11,10 +11,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """The DuckDB statement stored beside the job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def has_reference_sql(name: str) -> bool:
+def has_duckdb_statement(name: str) -> bool:
     return resources.files(__package__).joinpath(f"{name}.sql").is_file()

@@ -3,7 +3,7 @@ scalers, plus price bins, coordinate encodings and column typing.
 
 Everything is fitted on training rows with one aggregation and returned as a
 small DataFrame (one row per neighbourhood, value or column), which a caller
-joins back; nothing passes through the driver.
+joins back; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations

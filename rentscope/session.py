@@ -13,6 +13,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # AQE coalesces and splits shuffle partitions towards this size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
@@ -42,8 +45,10 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
-    The folder is read from ``spark.checkpoint.dir``. Only when the session has
-    none (a local run or a test) is a fresh private folder created and set.
+    The folder is read from ``spark.checkpoint.dir``. Only a local session
+    without one (a local run or a test) gets a fresh private folder; on a
+    cluster the setting is required, because executors on other machines
+    must reach the files.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -52,6 +57,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="rentscope-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024,
+                           minimum: int = 8, maximum: int = 100_000) -> int:
+    """Shuffle partition count that keeps each partition near ``partition_bytes``.
+
+    Set it as ``spark.sql.shuffle.partitions`` before a large job; AQE then
+    coalesces partitions that turn out small and splits skewed ones.
+    """
+    wanted = -(-int(input_bytes) // int(partition_bytes))
+    return max(minimum, min(maximum, wanted))
+
+
+def table_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes under ``path`` as the Hadoop file system reports them (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())

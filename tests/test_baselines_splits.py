@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 
 import pytest
-from oracle import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from pyspark.sql import functions as F
 
-from rentscope.plans import baselines, reference_sql, splits
+from rentscope.plans import baselines, duckdb_statement, splits
 from rentscope.sources import catalogue
 from rentscope.sources.tables import read_table
 
@@ -27,9 +27,9 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_duckdb_statement(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    assert assert_matches_sql(JOBS[name](spark, data_dir), reference_sql(name), data_dir) > 0
+    assert assert_matches_sql(JOBS[name](spark, data_dir), duckdb_statement(name), data_dir) > 0
 
 
 def test_listing_split_laws(spark, sf001, tmp_path):

@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 
 import pytest
-from oracle import assert_matches_sql
+from sqlcheck import assert_matches_sql
 
-from rentscope.plans import explain, explorer, reference_sql
+from rentscope.plans import explain, explorer, duckdb_statement
 from rentscope.sources import geojson
 
 JOBS = {
@@ -29,10 +29,10 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_duckdb_statement(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     ordered = name == "listing_month_series"
-    assert assert_matches_sql(JOBS[name](spark, data_dir), reference_sql(name), data_dir, ordered=ordered) > 0
+    assert assert_matches_sql(JOBS[name](spark, data_dir), duckdb_statement(name), data_dir, ordered=ordered) > 0
 
 
 def test_waterfall_ends_at_the_full_product(spark, sf001):

@@ -43,3 +43,12 @@ def test_clamp_and_fill(spark):
     assert [r.bedrooms for r in filled][-1] == 1.0 and filled[-1].bedrooms_na
     first = reshape.first_rows(df.na.drop(), 2, ["bedrooms"]).collect()
     assert [r.bedrooms for r in first] == [1.0, 1.0]
+
+
+def test_shuffle_partition_sizing(spark, sf001):
+    from rentscope.session import shuffle_partitions_for, table_bytes
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 100_000
+    assert shuffle_partitions_for(10 * 128 * 1024 ** 2) == 10
+    assert table_bytes(spark, f"{sf001}/listing_snapshots.parquet") > 0

@@ -6,11 +6,11 @@ import math
 from pathlib import Path
 
 import pytest
-from oracle import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from pyspark.sql import functions as F
 
 from rentscope.functions import text
-from rentscope.plans import panel, reference_sql
+from rentscope.plans import panel, duckdb_statement
 from rentscope.sources.raw import read_listings, read_reviews
 from rentscope.sources.tables import read_table
 
@@ -22,9 +22,9 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_duckdb_statement(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    assert assert_matches_sql(JOBS[name](spark, data_dir), reference_sql(name), data_dir) > 0
+    assert assert_matches_sql(JOBS[name](spark, data_dir), duckdb_statement(name), data_dir) > 0
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

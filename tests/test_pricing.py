@@ -5,15 +5,15 @@ from __future__ import annotations
 import math
 
 import pytest
-from oracle import assert_matches_sql
+from sqlcheck import assert_matches_sql
 
-from rentscope.plans import pricing, reference_sql
+from rentscope.plans import pricing, duckdb_statement
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_weighted_error_matches_reference_sql(spark, request, which):
+def test_weighted_error_matches_duckdb_statement(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    assert assert_matches_sql(pricing.run_weighted_error(spark, data_dir), reference_sql("weighted_error"), data_dir) > 0
+    assert assert_matches_sql(pricing.run_weighted_error(spark, data_dir), duckdb_statement("weighted_error"), data_dir) > 0
 
 
 def test_mixture_on_a_small_market(spark):

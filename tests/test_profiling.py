@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import pytest
-from oracle import assert_matches_sql
+from sqlcheck import assert_matches_sql
 
-from rentscope.plans import profiling, reference_sql
+from rentscope.plans import profiling, duckdb_statement
 
 JOBS = {
     "most_expensive_listings": profiling.run_most_expensive_listings,
@@ -25,9 +25,9 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_duckdb_statement(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    n = assert_matches_sql(JOBS[name](spark, data_dir), reference_sql(name), data_dir)
+    n = assert_matches_sql(JOBS[name](spark, data_dir), duckdb_statement(name), data_dir)
     assert n > 0
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import duckdb
 import pytest
-from oracle import assert_matches_sql
+from sqlcheck import assert_matches_sql
 
-from rentscope.plans import reference_sql, reviews, snapshots
+from rentscope.plans import duckdb_statement, reviews, snapshots
 
 JOBS = {
     "monthly_review_counts": reviews.run_monthly_review_counts,
@@ -23,9 +23,9 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_duckdb_statement(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    assert assert_matches_sql(JOBS[name](spark, data_dir), reference_sql(name), data_dir) > 0
+    assert assert_matches_sql(JOBS[name](spark, data_dir), duckdb_statement(name), data_dir) > 0
 
 
 def test_rolling_windows_rows_versus_calendar(spark):

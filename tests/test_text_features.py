@@ -5,17 +5,17 @@ from __future__ import annotations
 import math
 
 import pytest
-from oracle import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from pyspark.sql import functions as F
 
-from rentscope.plans import reference_sql, text_features
+from rentscope.plans import duckdb_statement, text_features
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which):
+def test_matches_duckdb_statement(spark, request, which):
     data_dir = request.getfixturevalue(which)
     got = text_features.run_description_tfidf_vectors(spark, data_dir)
-    assert assert_matches_sql(got, reference_sql("description_tfidf_vectors"), data_dir) > 0
+    assert assert_matches_sql(got, duckdb_statement("description_tfidf_vectors"), data_dir) > 0
 
 
 def test_unit_length_and_latest_document(spark):
