@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from rentscope.functions.geo import geo_encoding
 from rentscope.operators.joins import checked_broadcast
+from rentscope.operators.quantiles import exact_percentiles
 from rentscope.sources.tables import read_table
 
 ADDITIVE = "additive_axes"
@@ -142,16 +143,21 @@ def quantile_bin(x: Column, edges: Column) -> Column:
     return F.size(F.filter(inner, lambda e: e < x)).cast("int")
 
 
+DECILES = [i / 10 for i in range(11)]
+
+
 def decile_edges(values: Column) -> Column:
-    """0th..100th percentiles in steps of 10 (linear interpolation), repeats removed."""
-    return F.array_distinct(F.percentile(values, F.array(*[F.lit(i / 10) for i in range(11)])))
+    """0th..100th percentiles in steps of 10 (linear interpolation), repeats removed;
+    for columns with few distinct values (exact value map)."""
+    return F.array_distinct(F.percentile(values, F.array(*[F.lit(p) for p in DECILES])))
 
 
 def listing_price_deciles(scores: DataFrame) -> DataFrame:
     """Quantile bin and 10 equal-width bin of each observed price."""
     rows = observed_rows(scores).select("listing_id", "month", "price")
-    stats = rows.agg(decile_edges(F.col("price")).alias("edges"), F.min("price").alias("lo"),
-                     F.max("price").alias("hi")).withColumn("_k", F.lit(1))
+    edges = exact_percentiles(rows, "price", DECILES).select(F.array_distinct("q").alias("edges"))
+    stats = rows.agg(F.min("price").alias("lo"), F.max("price").alias("hi")).withColumn("_k", F.lit(1)) \
+        .join(edges.withColumn("_k", F.lit(1)), "_k")
     j = rows.withColumn("_k", F.lit(1)).join(F.broadcast(stats), "_k")  # one row
     width = (F.col("hi") - F.col("lo")) / 10
     wbin = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(

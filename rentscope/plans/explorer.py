@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.text import dollars
+from rentscope.operators.quantiles import exact_percentiles
 from rentscope.sources.geojson import flatten_areas
 from rentscope.sources.tables import read_table
 
@@ -81,14 +82,15 @@ def explorer_filter_defaults(scores: DataFrame, model_name: str = ADDITIVE) -> D
     """Slider defaults: price quartiles, ranges of price, guests and bedrooms, and
     the most common neighbourhood (smallest name on ties)."""
     rows = scores.where(F.col("model_name") == model_name)
+    quartiles = exact_percentiles(rows, "predicted_price", [0.25, 0.5]).withColumn("_k", F.lit(1))
     stats = rows.agg(
-        F.percentile("predicted_price", F.array(F.lit(0.25), F.lit(0.5))).alias("q"),
         F.min("predicted_price").alias("min_price"), F.max("predicted_price").alias("max_price"),
         F.min("accommodates").alias("min_accommodates"), F.max("accommodates").alias("max_accommodates"),
         F.min("bedrooms").alias("min_bedrooms"), F.max("bedrooms").alias("max_bedrooms"),
         F.mode("neighbourhood_cleansed", True).alias("top_neighbourhood"),
     )
     # mode(..., deterministic=True) returns the smallest of the most frequent values.
+    stats = stats.withColumn("_k", F.lit(1)).join(quartiles, "_k")  # two one-row tables
     return stats.select(
         F.col("q")[0].cast("int").alias("price_q25"), F.col("q")[1].cast("int").alias("price_q50"),
         "min_price", "max_price", "min_accommodates", "max_accommodates", "min_bedrooms", "max_bedrooms",

@@ -13,13 +13,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.operators.quantiles import exact_percentiles
 from rentscope.operators.sampling import seeded_hash, stratified_pick
-from rentscope.plans.baselines import decile_edges, neighbourhood_log_means, observed_rows, quantile_bin
+from rentscope.plans.baselines import DECILES, neighbourhood_log_means, observed_rows, quantile_bin
 from rentscope.sources.tables import read_table
 
 
 def _with_deciles(rows: DataFrame, value: str, out: str) -> DataFrame:
-    edges = rows.agg(decile_edges(F.col(value)).alias("_edges")).withColumn("_k", F.lit(1))
+    """Attach the decile bin of ``value`` (edges from exact, sketch-narrowed percentiles)."""
+    edges = exact_percentiles(rows, value, DECILES).select(F.array_distinct("q").alias("_edges")) \
+        .withColumn("_k", F.lit(1))
     j = rows.withColumn("_k", F.lit(1)).join(F.broadcast(edges), "_k")  # one row
     return j.withColumn(out, quantile_bin(F.col(value), F.col("_edges"))).drop("_k", "_edges")
 
