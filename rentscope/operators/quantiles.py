@@ -38,7 +38,13 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], group:
     group = list(group)
     probs = [float(p) for p in probs]
     margin = 2.0 / accuracy
+    small_limit = 10 * accuracy
     rows = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    exact = F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("q")
+    # one scalar: when every group is within the bounded size, their value maps are small
+    largest = rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= small_limit:
+        return rows.groupBy(*group).agg(exact)
 
     lo_p = [max(0.0, p - margin) for p in probs]
     hi_p = [min(1.0, p + margin) for p in probs]
@@ -56,9 +62,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], group:
     if not group:
         rows, bands = rows.withColumn("_all", F.lit(1)), bands.withColumn("_all", F.lit(1))
     tagged = rows.join(F.broadcast(bands), keys)
-    small_limit = 10 * accuracy
-    small = tagged.where(F.col("_n") <= small_limit).groupBy(*keys).agg(
-        F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("q"))
+    small = tagged.where(F.col("_n") <= small_limit).groupBy(*keys).agg(exact)
     tagged = tagged.where(F.col("_n") > small_limit)
 
     # rows below each band start: a segment index per row, partial counts, running sums
