@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentscope.operators.joins import checked_broadcast
+
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], group: Sequence[str] = (),
                       accuracy: int = 10_000) -> DataFrame:
@@ -57,11 +59,11 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], group:
         F.struct(F.lit(i).alias("i"), F.lit(p).alias("p"),
                  F.col("_a")[i].alias("lo"), F.col("_a")[k + i].alias("hi"))
         for i, p in enumerate(probs)]).alias("_bands"))
-    # one row per group: the broadcast size is the number of groups
+    # one row per group: broadcast after a size check (a single row without groups)
     keys = group or ["_all"]
     if not group:
         rows, bands = rows.withColumn("_all", F.lit(1)), bands.withColumn("_all", F.lit(1))
-    tagged = rows.join(F.broadcast(bands), keys)
+    tagged = rows.join(checked_broadcast(bands) if group else F.broadcast(bands), keys)
     small = tagged.where(F.col("_n") <= small_limit).groupBy(*keys).agg(exact)
     tagged = tagged.where(F.col("_n") > small_limit)
 
