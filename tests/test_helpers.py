@@ -52,3 +52,39 @@ def test_shuffle_partition_sizing(spark, sf001):
     assert shuffle_partitions_for(100 * 1024 ** 4) == 100_000
     assert shuffle_partitions_for(10 * 128 * 1024 ** 2) == 10
     assert table_bytes(spark, f"{sf001}/listing_snapshots.parquet") > 0
+
+
+def test_checked_broadcast_marks_only_small_tables(spark):
+    from rentscope.operators.joins import checked_broadcast
+
+    small = spark.range(10)
+    big = spark.range(50)
+    left = spark.range(100)
+    plan_small = left.join(checked_broadcast(small, max_rows=20), "id")._jdf.queryExecution().optimizedPlan().toString()
+    plan_big = left.join(checked_broadcast(big, max_rows=20), "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan_small.lower()
+    assert "broadcast" not in plan_big.lower()
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from rentscope.session import checkpoint_dir
+
+    folder = checkpoint_dir(spark)
+    assert folder and spark.sparkContext.getCheckpointDir()
+
+
+def test_upsert_log_versions_and_compaction(spark, tmp_path):
+    from rentscope.streaming import upsert_log
+
+    path, out = str(tmp_path / "log"), str(tmp_path / "compact")
+    v0 = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    upsert_log.write_version(v0, path, 0)
+    v1 = spark.createDataFrame([(2, "b2", False), (1, None, True)], "k long, v string, gone boolean")
+    upsert_log.write_version(v1, path, 1, deleted="gone")
+    upsert_log.write_version(v1, path, 1, deleted="gone")  # a retried version replaces itself
+    now = sorted(tuple(r) for r in upsert_log.current(spark, path, ["k"]).collect())
+    assert now == [(2, "b2")]
+    before = sorted(tuple(r) for r in upsert_log.current(spark, path, ["k"], before=1).collect())
+    assert before == [(1, "a"), (2, "b")]
+    upsert_log.compact(spark, path, ["k"], out)
+    assert sorted(tuple(r) for r in upsert_log.current(spark, out, ["k"]).collect()) == now
