@@ -88,3 +88,11 @@ def test_upsert_log_versions_and_compaction(spark, tmp_path):
     assert before == [(1, "a"), (2, "b")]
     upsert_log.compact(spark, path, ["k"], out)
     assert sorted(tuple(r) for r in upsert_log.current(spark, out, ["k"]).collect()) == now
+
+
+def test_command_line_lists_jobs():
+    from rentscope.__main__ import jobs
+
+    names = jobs()
+    assert {"find_comparables_batch", "build_listing_panel", "load_neighbourhood_areas"} <= set(names)
+    assert all(callable(f) for f in names.values())
