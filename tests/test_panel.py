@@ -103,3 +103,41 @@ def test_median_imputation(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (None,), (1.0,)], "bedrooms double")
     stats = df.select(F.median("bedrooms").alias("m")).collect()[0].m
     assert stats == 1.0
+
+
+def _snapshot_rows(spark, rows):
+    from rentscope.sources.tables import LISTING_SNAPSHOTS
+
+    names = LISTING_SNAPSHOTS.fieldNames()
+    full = [tuple(r.get(n) for n in names) for r in rows]
+    return spark.createDataFrame(full, LISTING_SNAPSHOTS)
+
+
+def test_listing_panel_on_odd_hand_built_rows(spark):
+    # Made-up listings for the test: listing 1 has eight clean months, listing 2 only seven,
+    # listing 3 has zero guests, listing 4 has no description, one row has an unreadable date.
+    base = dict(city="Testville", name="Nice <b>flat</b>\nnear park", description="Quiet place", host_id=9,
+                host_is_superhost="t", neighbourhood_cleansed="Centre", latitude=1.0, longitude=2.0,
+                property_type="Flat", room_type="Entire home/apt", bathrooms=1.0, bedrooms=1.5, beds=2.0,
+                amenities='["Wifi", "Oven"]', minimum_nights=2,
+                **{c: 4.5 for c in ["review_scores_rating", "review_scores_accuracy", "review_scores_cleanliness",
+                                    "review_scores_checkin", "review_scores_communication",
+                                    "review_scores_location", "review_scores_value"]})
+    rows = []
+    for lid, months in ((1, 8), (2, 7)):
+        for m in range(1, months + 1):
+            rows.append({**base, "id": lid, "scrape_id": m, "last_scraped": f"2025-{m:02d}-05", "price": "$100.00",
+                         "accommodates": 2})
+    rows.append({**base, "id": 3, "scrape_id": 1, "last_scraped": "2025-01-05", "price": "$90.00", "accommodates": 0})
+    rows.append({**base, "id": 4, "scrape_id": 1, "last_scraped": "2025-01-05", "price": "$90.00", "accommodates": 2,
+                 "description": None})
+    rows.append({**base, "id": 1, "scrape_id": 99, "last_scraped": "unknown", "price": "$100.00", "accommodates": 2})
+    snaps = _snapshot_rows(spark, rows)
+    revs = spark.createDataFrame([(i, 100 + i, "2025-01-01") for i in (1, 2, 3, 4)],
+                                 "listing_id bigint, id bigint, date string")
+    got = panel.build_listing_panel(snaps, revs).collect()
+    assert {r.id for r in got} == {1}
+    assert len(got) == 8
+    r = got[0]
+    assert r.name == "Nice  flat  near park" and r.bedrooms == 1 and r.amenities == "oven, wifi"
+    assert r.total_reviews == 1 and math.isclose(r.log_price, math.log1p(100.0))
