@@ -70,6 +70,7 @@ def test_weights_sum_to_one_and_uniform_when_all_zero(spark):
 
 
 def test_click_prefers_a_match_within_tolerance(spark):
+    # Made-up listing coordinates for the test.
     df = spark.createDataFrame([(5, 10.0, 10.0), (3, 10.0005, 10.0), (9, 10.0, 10.0)],
                                "listing_id bigint, latitude double, longitude double")
     got = {r.point_id: r for r in explorer.locate_listing_at_point(df, [(1, 10.0, 10.0), (2, 0.0, 0.0)]).collect()}

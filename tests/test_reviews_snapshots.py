@@ -29,6 +29,7 @@ def test_matches_duckdb_statement(spark, request, name, which):
 
 
 def test_rolling_windows_rows_versus_calendar(spark):
+    # Made-up snapshot and review rows for the test.
     snaps = spark.createDataFrame([(1, 1, "2025-01-15"), (1, 2, "2025-06-15")],
                                   "id bigint, scrape_id bigint, last_scraped string")
     revs = spark.createDataFrame(
