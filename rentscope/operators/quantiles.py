@@ -59,11 +59,13 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], group:
         F.struct(F.lit(i).alias("i"), F.lit(p).alias("p"),
                  F.col("_a")[i].alias("lo"), F.col("_a")[k + i].alias("hi"))
         for i, p in enumerate(probs)]).alias("_bands"))
-    # one row per group: broadcast after a size check (a single row without groups)
+    # one row per group: broadcast after a size check; without groups a scalar subquery
     keys = group or ["_all"]
-    if not group:
-        rows, bands = rows.withColumn("_all", F.lit(1)), bands.withColumn("_all", F.lit(1))
-    tagged = rows.join(checked_broadcast(bands) if group else F.broadcast(bands), keys)
+    if group:
+        tagged = rows.join(checked_broadcast(bands), keys)
+    else:
+        one = bands.select(F.struct("_n", "_bands")).scalar()
+        tagged = rows.withColumns({"_all": F.lit(1), "_n": one["_n"], "_bands": one["_bands"]})
     small = tagged.where(F.col("_n") <= small_limit).groupBy(*keys).agg(exact)
     tagged = tagged.where(F.col("_n") > small_limit)
 

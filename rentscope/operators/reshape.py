@@ -43,14 +43,12 @@ def unpivot_row(df: DataFrame, columns: Sequence[str], name_col: str, value_col:
 def fill_missing_with_flags(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill nulls of numeric columns with their median and add a ``<col>_na`` flag per column.
 
-    The medians come from one aggregation, appended by a one-row broadcast join.
+    The medians come from one aggregation, read as a scalar subquery.
     """
     cols = list(columns)
-    medians = df.agg(*[F.median(c).alias(f"_med_{c}") for c in cols]).withColumn("_k", F.lit(1))
-    j = df.withColumn("_k", F.lit(1)).join(F.broadcast(medians), "_k")
-    j = j.withColumns({f"{c}_na": F.col(c).isNull() for c in cols})
-    j = j.withColumns({c: F.coalesce(F.col(c), F.col(f"_med_{c}")) for c in cols})
-    return j.drop("_k", *[f"_med_{c}" for c in cols])
+    medians = df.select(F.struct(*[F.median(c).alias(c) for c in cols])).scalar()
+    j = df.withColumns({f"{c}_na": F.col(c).isNull() for c in cols})
+    return j.withColumns({c: F.coalesce(F.col(c), medians[c]) for c in cols})
 
 
 def first_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:

@@ -50,14 +50,12 @@ def attach_baseline(rows: DataFrame, baseline: DataFrame, out: str = "baseline")
     """Look up each row's neighbourhood baseline; unseen neighbourhoods get the fallback.
 
     The baseline table has one row per neighbourhood: it is broadcast after a
-    size check; the fallback is a single row."""
+    size check; the fallback is a scalar subquery."""
     named = baseline.where(F.col("neighbourhood_cleansed").isNotNull()).select(
         "neighbourhood_cleansed", F.col("log_mean").alias("_nb"))
-    fallback = baseline.where(F.col("neighbourhood_cleansed").isNull()).select(
-        F.col("log_mean").alias("_fb"), F.lit(1).alias("_k"))
+    fallback = baseline.where(F.col("neighbourhood_cleansed").isNull()).agg(F.max("log_mean")).scalar()
     joined = rows.join(checked_broadcast(named), "neighbourhood_cleansed", "left")
-    joined = joined.withColumn("_k", F.lit(1)).join(F.broadcast(fallback), "_k", "left")
-    return joined.withColumn(out, F.coalesce("_nb", "_fb")).drop("_nb", "_fb", "_k")
+    return joined.withColumn(out, F.coalesce(F.col("_nb"), fallback)).drop("_nb")
 
 
 def seasonal_baseline_lookup(scores: DataFrame) -> DataFrame:
@@ -68,13 +66,12 @@ def seasonal_baseline_lookup(scores: DataFrame) -> DataFrame:
         "neighbourhood_cleansed", "month", F.col("log_mean").alias("_nm"))
     mm = neighbourhood_log_means(train, ["month"]).select("month", F.col("log_mean").alias("_mm"))
     applied = observed_rows(scores).select("listing_id", "month", "split", "neighbourhood_cleansed", "price")
-    glob = applied.agg(F.avg(F.log1p("price")).alias("_g")).withColumn("_k", F.lit(1))
+    glob = applied.agg(F.avg(F.log1p("price"))).scalar()  # one value, computed once
     j = applied.join(checked_broadcast(nm), ["neighbourhood_cleansed", "month"], "left")
     j = j.join(F.broadcast(mm), "month", "left")  # at most 12 rows
-    j = j.withColumn("_k", F.lit(1)).join(F.broadcast(glob), "_k", "left")  # one row
     level = F.when(F.col("_nm").isNotNull(), "neighbourhood_month").when(F.col("_mm").isNotNull(), "month") \
         .otherwise("global")
-    base = F.coalesce("_nm", "_mm", "_g")
+    base = F.coalesce(F.col("_nm"), F.col("_mm"), glob)
     return j.select("listing_id", "month", "split", base.alias("baseline"), level.alias("baseline_level"),
                     (F.log1p("price") - base).alias("target_log_deviation"))
 
@@ -155,15 +152,16 @@ def decile_edges(values: Column) -> Column:
 def listing_price_deciles(scores: DataFrame) -> DataFrame:
     """Quantile bin and 10 equal-width bin of each observed price."""
     rows = observed_rows(scores).select("listing_id", "month", "price")
-    edges = exact_percentiles(rows, "price", DECILES).select(F.array_distinct("q").alias("edges"))
-    stats = rows.agg(F.min("price").alias("lo"), F.max("price").alias("hi")).withColumn("_k", F.lit(1)) \
-        .join(edges.withColumn("_k", F.lit(1)), "_k")
-    j = rows.withColumn("_k", F.lit(1)).join(F.broadcast(stats), "_k")  # one row
-    width = (F.col("hi") - F.col("lo")) / 10
-    wbin = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
-        F.least(F.lit(9), F.greatest(F.lit(0), F.ceil((F.col("price") - F.col("lo")) / width).cast("int") - 1)))
-    return j.select("listing_id", "month", "price", quantile_bin(F.col("price"), F.col("edges")).alias("quantile_bin"),
-                    wbin.cast("int").alias("width_bin"))
+    edges = exact_percentiles(rows, "price", DECILES).select(F.array_distinct("q")).scalar()
+    bounds = rows.agg(F.struct(F.min("price").alias("lo"), F.max("price").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
+    width = (hi - lo) / 10
+    wbin = F.when(hi == lo, F.lit(0)).otherwise(
+        F.least(F.lit(9), F.greatest(F.lit(0), F.ceil((F.col("price") - lo) / width).cast("int") - 1)))
+    # the edges become a column first: a subquery cannot sit inside a higher-order function
+    return rows.withColumn("_edges", edges).select(
+        "listing_id", "month", "price", quantile_bin(F.col("price"), F.col("_edges")).alias("quantile_bin"),
+        wbin.cast("int").alias("width_bin"))
 
 
 def revenue_maximising_price_bucket(scores: DataFrame, width: int = 10) -> DataFrame:

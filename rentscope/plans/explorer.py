@@ -82,7 +82,7 @@ def explorer_filter_defaults(scores: DataFrame, model_name: str = ADDITIVE) -> D
     """Slider defaults: price quartiles, ranges of price, guests and bedrooms, and
     the most common neighbourhood (smallest name on ties)."""
     rows = scores.where(F.col("model_name") == model_name)
-    quartiles = exact_percentiles(rows, "predicted_price", [0.25, 0.5]).withColumn("_k", F.lit(1))
+    quartiles = exact_percentiles(rows, "predicted_price", [0.25, 0.5]).select("q").scalar()
     stats = rows.agg(
         F.min("predicted_price").alias("min_price"), F.max("predicted_price").alias("max_price"),
         F.min("accommodates").alias("min_accommodates"), F.max("accommodates").alias("max_accommodates"),
@@ -90,7 +90,7 @@ def explorer_filter_defaults(scores: DataFrame, model_name: str = ADDITIVE) -> D
         F.mode("neighbourhood_cleansed", True).alias("top_neighbourhood"),
     )
     # mode(..., deterministic=True) returns the smallest of the most frequent values.
-    stats = stats.withColumn("_k", F.lit(1)).join(quartiles, "_k")  # two one-row tables
+    stats = stats.withColumn("q", quartiles)
     return stats.select(
         F.col("q")[0].cast("int").alias("price_q25"), F.col("q")[1].cast("int").alias("price_q50"),
         "min_price", "max_price", "min_accommodates", "max_accommodates", "min_bedrooms", "max_bedrooms",

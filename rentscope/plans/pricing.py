@@ -35,9 +35,8 @@ def review_occupancy(reviews: DataFrame, months: int = 12) -> DataFrame:
     rev = dated_reviews(reviews).select("listing_id", "year_month", F.month("review_date").alias("moy"))
     counts = rev.groupBy("listing_id", "year_month", "moy").agg(F.count("*").alias("n"))
     counts = counts.withColumn("_m", month_index(F.col("year_month")))
-    last = counts.agg(F.max("_m").alias("_last")).withColumn("_k", F.lit(1))
-    recent = counts.withColumn("_k", F.lit(1)).join(F.broadcast(last), "_k").where(
-        F.col("_m") > F.col("_last") - months)  # one-row join
+    last = counts.agg(F.max("_m")).scalar()  # the latest month, computed once
+    recent = counts.where(F.col("_m") > last - months)
     spread = recent.select("listing_id", "n", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("off"), "moy")
     spread = spread.withColumn("month", ((F.col("moy") - 1 + F.col("off")) % 12 + 1).cast("int"))
     r90 = spread.groupBy("listing_id", "month").agg(F.sum("n").alias("reviews_90"))

@@ -73,10 +73,8 @@ def amenity_frequency(snapshots: DataFrame) -> DataFrame:
     items = F.array_distinct(F.transform(amenity_list("amenities"), lambda x: F.lower(F.trim(x))))
     offered = latest.select("id", F.explode(items).alias("amenity")).where(F.col("amenity").isNotNull())
     counts = offered.groupBy("amenity").agg(F.count("*").alias("n_listings"))
-    total = latest.agg(F.count("*").alias("n_all")).withColumn("_k", F.lit(1))
-    # ``total`` is one row: a broadcast hash join on a constant key appends it.
-    return counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").select(
-        "amenity", "n_listings", (F.col("n_listings") / F.col("n_all")).alias("share"))
+    total = latest.agg(F.count("*")).scalar()  # all listings, computed once
+    return counts.select("amenity", "n_listings", (F.col("n_listings") / total).alias("share"))
 
 
 def temporal_split(snapshots: DataFrame, cutoff: str = "2025-06") -> DataFrame:

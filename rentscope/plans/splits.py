@@ -21,10 +21,10 @@ from rentscope.sources.tables import read_table
 
 def _with_deciles(rows: DataFrame, value: str, out: str) -> DataFrame:
     """Attach the decile bin of ``value`` (edges from exact, sketch-narrowed percentiles)."""
-    edges = exact_percentiles(rows, value, DECILES).select(F.array_distinct("q").alias("_edges")) \
-        .withColumn("_k", F.lit(1))
-    j = rows.withColumn("_k", F.lit(1)).join(F.broadcast(edges), "_k")  # one row
-    return j.withColumn(out, quantile_bin(F.col(value), F.col("_edges"))).drop("_k", "_edges")
+    edges = exact_percentiles(rows, value, DECILES).select(F.array_distinct("q")).scalar()
+    # the edges become a column first: a subquery cannot sit inside a higher-order function
+    binned = rows.withColumn("_edges", edges)
+    return binned.withColumn(out, quantile_bin(F.col(value), F.col("_edges"))).drop("_edges")
 
 
 def split_listings_stratified(scores: DataFrame, val_share: float = 0.05, seed: int = 42) -> DataFrame:

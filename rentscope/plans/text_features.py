@@ -27,14 +27,13 @@ def latest_descriptions(snapshots: DataFrame) -> DataFrame:
 def description_tfidf_vectors(snapshots: DataFrame) -> DataFrame:
     """(listing, term, weight): tf * ln((n + 1) / (df + 1)), scaled to unit length per listing."""
     docs = latest_descriptions(snapshots)
-    n_docs = docs.agg(F.count("*").alias("n")).withColumn("_k", F.lit(1))
+    n_docs = docs.agg(F.count("*").alias("n")).scalar()  # one value, computed once
     terms = docs.select("listing_id", F.explode(F.regexp_extract_all("doc", F.lit(TERM_PATTERN), F.lit(0)))
                         .alias("raw")).select("listing_id", F.lower("raw").alias("token"))
     tf = terms.groupBy("listing_id", "token").agg(F.count("*").alias("tf"))
     df = tf.groupBy("token").agg(F.count("*").alias("df"))
-    w = tf.join(df, "token").withColumn("_k", F.lit(1)).join(F.broadcast(n_docs), "_k")  # n_docs: one row
-    w = w.select("listing_id", "token",
-                 (F.col("tf") * F.log((F.col("n") + 1) / (F.col("df") + 1))).alias("raw_weight"))
+    w = tf.join(df, "token").select(
+        "listing_id", "token", (F.col("tf") * F.log((n_docs + 1) / (F.col("df") + 1))).alias("raw_weight"))
     w = w.where(F.col("raw_weight") > 0)
     norms = w.groupBy("listing_id").agg(F.sqrt(F.sum(F.col("raw_weight") * F.col("raw_weight"))).alias("norm"))
     return w.join(norms, "listing_id").select("listing_id", "token",
