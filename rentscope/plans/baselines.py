@@ -143,12 +143,6 @@ def quantile_bin(x: Column, edges: Column) -> Column:
 DECILES = [i / 10 for i in range(11)]
 
 
-def decile_edges(values: Column) -> Column:
-    """0th..100th percentiles in steps of 10 (linear interpolation), repeats removed;
-    for columns with few distinct values (exact value map)."""
-    return F.array_distinct(F.percentile(values, F.array(*[F.lit(p) for p in DECILES])))
-
-
 def listing_price_deciles(scores: DataFrame) -> DataFrame:
     """Quantile bin and 10 equal-width bin of each observed price."""
     rows = observed_rows(scores).select("listing_id", "month", "price")
