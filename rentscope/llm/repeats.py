@@ -18,8 +18,8 @@ first cut down to short aligned excerpts that may hold an end of a repeat:
    per excerpt and updates the order and whether neighbours have a window in common.
    Anchors with more than ``CROWDED`` differing surroundings count their windows by hash instead.
 
-Results on odd input: null and short texts lose nothing; a null id keeps its
-text as it is; repeated rows are repeats of each other; an empty table gives an empty result.
+Results on odd input: null and short texts lose nothing; a document without an id keeps its
+text and is not compared; repeated rows are repeats of each other; an empty table gives an empty result.
 Ids must be unique for the rest (rows that share an id are judged as one place).
 """
 
@@ -32,7 +32,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,8 @@ CROWDED = 100_000
 TASK_EXCERPTS = 50_000
 CHUNK_BYTES = 1 << 20
 
+NO_ID = -(1 << 63)  # stands for a null id
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
@@ -128,20 +130,27 @@ def find_anchors(documents: DataFrame) -> DataFrame:
 
 
 def cut_excerpts(documents: DataFrame) -> DataFrame:
-    """From documents with ``places`` (at, anchor, alone), the bytes around each place, aligned by the anchor."""
+    """From documents with ``places`` (at, anchor, alone), the bytes around each place, aligned by the anchor.
+
+    All columns are taken in, though three are needed: so this join and the one that shortens the texts
+    read the same shuffled documents.
+    """
+    names = documents.columns
+    doc_ids, texts, places = (names.index(name) for name in ("doc_id", "text", "places"))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, value, places in zip(*(column.to_pylist() for column in batch.columns)):
+            for doc_id, value, held in zip(*(batch.column(i).to_pylist() for i in (doc_ids, texts, places))):
                 text = value.encode()
                 rows += [(p["anchor"], doc_id, p["at"], p["alone"], min(p["at"], REACH),
-                          text[max(0, p["at"] - REACH):p["at"] + WINDOW]) for p in places]
+                          text[max(0, p["at"] - REACH):p["at"] + WINDOW]) for p in held]
             columns = zip(*rows) if rows else [[]] * 6
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.int32(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
                                              ["anchor", "doc_id", "at", "alone", "before", "excerpt"])
 
-    return documents.select("doc_id", "text", "places").mapInArrow(
+    return documents.mapInArrow(
         cut, "anchor long, doc_id long, at int, alone boolean, before int, excerpt binary")
 
 
@@ -200,20 +209,24 @@ def _repeats_in_crowds(excerpts: DataFrame) -> DataFrame:
 
 
 def repeated_spans(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """One row per document (doc_id, text) with repeats: ``spans``, which may overlap and reach past its ends."""
+    """One row per ``doc_id`` with repeats: ``spans``, which may overlap and reach past its ends.
+
+    ``documents`` has a ``doc_id`` that is never null, a ``text``, and any other columns.
+    """
     path = f"{checkpoint_dir(documents.sparkSession)}/anchors-{uuid.uuid4().hex}"
-    find_anchors(documents).write.parquet(path)
+    find_anchors(documents.where(F.col("doc_id") != NO_ID).select("doc_id", "text")).write.parquet(path)
     found = documents.sparkSession.read.parquet(path)
-    around = found.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("one"))
-    differing = around.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
 
-    twice = around.where("n > 1").select("anchor", "around")
-    whole = found.join(twice, ["anchor", "around"], "left_semi") \
+    # half of all anchors occur once: they leave before the others move; very frequent ones are dealt out by surroundings too
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most")) \
+        .where("n > 1").select("anchor", (F.col("least") != F.col("most")).alias("differing"), (F.col("n") > crowded).alias("crowded"))
+    members = found.join(repeated, "anchor")
+    same = Window.partitionBy("anchor", "around")
+    members = members.withColumn("first", F.row_number().over(same.orderBy("doc_id", "at")) == 1) \
+        .withColumn("alone", F.count("*").over(same) == 1)
+    whole = members.where("not alone") \
         .select("doc_id", (F.col("at") - REACH).alias("start"), (F.col("at") + WINDOW).alias("end"))
-
-    places = around.join(differing, "anchor").select(
-        "one.doc_id", (F.col("kinds") > crowded).alias("crowded"),
-        F.struct("one.at", "anchor", (F.col("n") == 1).alias("alone")).alias("place"))
+    places = members.where("first and differing").select("doc_id", "crowded", F.struct("at", "anchor", "alone").alias("place"))
 
     def excerpts(of: DataFrame) -> DataFrame:
         return cut_excerpts(documents.join(of.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id"))
@@ -240,8 +253,11 @@ def _kept(text: bytes, runs: list[tuple[int, int]]) -> bytes:
     return b"".join(text[a:b] for a, b in zip([0, *[end for _, end in runs]], [*[start for start, _ in runs], len(text)]))
 
 
-def _narrow(documents: DataFrame, key: str, text: str) -> DataFrame:
-    return documents.select(F.col(key).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
+def _with_id(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """``doc_id`` (never null) and ``text`` (never null) first, then all original columns as one."""
+    return documents.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                            text_or_empty(text).alias("text"),
+                            F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text]).alias("others"))
 
 
 def describe_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -256,30 +272,29 @@ def describe_repeats(documents: DataFrame, key: str = "doc_id", text: str = "tex
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *[pa.array(c, kind) for c, kind in zip(columns, [*[pa.int64()] * 3, pa.string()])]],
-                [key, "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    narrow = _narrow(documents, key, text)
-    return narrow.join(repeated_spans(narrow), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        describe, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    rows = _with_id(documents, key, text).select("doc_id", "text")
+    found = rows.join(repeated_spans(rows), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+        describe, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))).withColumnRenamed("doc_id", key)
 
 
 def drop_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` without their repeated bytes, other columns unchanged. A character cut in two goes as a whole."""
-    at = documents.columns.index(text)
-
+    """``documents`` without their repeated bytes, other columns unchanged; a null text becomes empty.
+    A character that is cut in two goes as a whole."""
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for value, spans in zip(batch.column(at).to_pylist(), batch.column(batch.num_columns - 1)):
-                runs = merged(spans.as_py(), len(value.encode())) if value else []
-                texts.append(_kept(value.encode(), runs).decode(errors="ignore") if runs else value)
-            columns = batch.columns[:-1]
-            columns[at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
-
-    spans = repeated_spans(_narrow(documents, key, text)).select(F.col("doc_id").alias("_key"), F.col("spans").alias("_spans"))
-    joined = documents.join(spans, documents[key] == spans["_key"], "left").drop("_key")
-    return joined.mapInArrow(shorten, T.StructType(documents.schema.fields))
+            for value, spans in zip(batch.column(0).to_pylist(), batch.column(2)):
+                data = value.encode()
+                texts.append(_kept(data, merged(spans.as_py(), len(data))).decode(errors="ignore"))
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column(1)], ["text", "others"])
+
+    rows = _with_id(documents, key, text)
+    joined = rows.join(repeated_spans(rows), "doc_id", "left").select("text", "others", "spans")
+    shorter = joined.mapInArrow(shorten, T.StructType([T.StructField("text", T.StringType()), rows.schema["others"]]))
+    return shorter.select(*[F.col("text").alias(c) if c == text else F.col(f"others.`{c}`") for c in documents.columns])
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
