@@ -42,7 +42,8 @@ END = b" "  # no word holds a space
 
 ASKED = "bucket long, chunk long, words array<long>, word_counts array<int>, contexts array<int>, " \
         "followers array<int>, follower_counts array<int>"
-ANSWERED = "chunk long, bucket long, word_totals array<long>, shares array<float>, rests array<float>"
+ANSWERED = "chunk long, bucket long, word_totals array<long>, pairs long, steps array<int>, seen array<int>, " \
+           "total array<int>, different array<int>"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -50,6 +51,11 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def _steps(values: np.ndarray) -> np.ndarray:
+    """Differences of a rising row of numbers: they are small, and travel in less room."""
+    return np.diff(values, prepend=values.dtype.type(0))
+
+
 def tokens_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens of the texts, end tokens included, and the number of tokens of each text."""
     import xxhash
@@ -97,31 +103,37 @@ class Chunk:
         for bucket, (a, b, c, d) in enumerate(zip(self.word_edges, self.word_edges[1:], self.pair_edges, self.pair_edges[1:])):
             if b > a or d > c:
                 yield {"bucket": bucket, "chunk": number, "words": self.words[a:b].view(np.int64),
-                       "word_counts": self.word_counts[a:b], "contexts": self.contexts[c:d].astype(np.uint32).view(np.int32),
+                       "word_counts": self.word_counts[a:b], "contexts": _steps(self.contexts[c:d].astype(np.uint32)).view(np.int32),
                        "followers": self.followers[c:d].astype(np.uint32).view(np.int32),
                        "follower_counts": self.pair_counts[c:d]}
 
 
 def _answer(asked: pa.Table, coincidence: float) -> pa.Table:
-    """Add up one bucket of the model over all chunks, and answer each chunk in the order it asked."""
-    column = lambda name: asked[name].combine_chunks()
-    flat = lambda name: column(name).flatten().to_numpy()
-    words, word = np.unique(flat("words"), return_inverse=True)
-    totals = np.bincount(word, flat("word_counts"), len(words)).astype(np.int64)[word]
-    contexts = flat("contexts").view(np.uint32).astype(np.uint64) << np.uint64(32)
-    pairs, pair = np.unique(contexts | flat("followers").view(np.uint32), return_inverse=True)
-    seen = np.bincount(pair, flat("follower_counts"), len(pairs))
+    """Add up one bucket of the model over all chunks. Each chunk gets the totals of its words, and the counts
+    of those of its pairs whose context is kept, in the order it asked."""
+    lists = lambda name: [row.values.to_numpy() for row in asked[name]]
+    flat = lambda rows, kind: np.concatenate([np.empty(0, kind), *rows])
+    asked_words, asked_pairs = lists("words"), lists("followers")
+    words, word = np.unique(flat(asked_words, np.int64), return_inverse=True)
+    totals = np.bincount(word, flat(lists("word_counts"), np.int32), len(words)).astype(np.int64)[word]
+    contexts = flat([np.cumsum(row.view(np.uint32), dtype=np.uint32) for row in lists("contexts")], np.uint32)
+    pairs, pair = np.unique(contexts.astype(np.uint64) << np.uint64(32) | flat(asked_pairs, np.int32).view(np.uint32),
+                            return_inverse=True)
+    seen = np.bincount(pair, flat(lists("follower_counts"), np.int32), len(pairs))
     _, context = np.unique(pairs >> np.uint64(32), return_inverse=True)
-    count, different = np.bincount(context, seen), np.bincount(context, seen > 0)
-    alike = np.bincount(context, seen * (seen - 1)) / np.maximum(count * (count - 1), 1)
-    kept = alike > DIVERGENCE * coincidence
-    both = np.maximum(count + different, 1)
-    share = np.where(kept[context], seen / both[context], 0.0)[pair].astype(np.float32)
-    rest = np.where(kept, different / both, 1.0)[context][pair].astype(np.float32)
-    as_lists = lambda like, values: pa.ListArray.from_arrays(
-        pa.array(np.append(0, np.cumsum(column(like).value_lengths().to_numpy())), pa.int32()), pa.array(values))
-    return pa.table({"chunk": asked["chunk"], "bucket": asked["bucket"], "word_totals": as_lists("words", totals),
-                     "shares": as_lists("contexts", share), "rests": as_lists("contexts", rest)})
+    total, different = np.bincount(context, seen), np.bincount(context, seen > 0)
+    alike = np.bincount(context, seen * (seen - 1)) / np.maximum(total * (total - 1), 1)
+    kept = (alike > DIVERGENCE * coincidence)[context][pair]
+    seen, total, different = (x.astype(np.int32) for x in (seen[pair], total[context][pair], different[context][pair]))
+    rows, word_end, pair_end = [], 0, 0
+    for chunk, bucket, own_words, own_pairs in zip(asked["chunk"].to_pylist(), asked["bucket"].to_pylist(), asked_words, asked_pairs):
+        word_start, pair_start = word_end, pair_end
+        word_end, pair_end = word_end + len(own_words), pair_end + len(own_pairs)
+        at = np.flatnonzero(kept[pair_start:pair_end])
+        rows.append((chunk, bucket, totals[word_start:word_end], len(own_pairs), _steps(at).astype(np.int32),
+                     *(x[pair_start:pair_end][at] for x in (seen, total, different))))
+    names = ["chunk", "bucket", "word_totals", "pairs", "steps", "seen", "total", "different"]
+    return pa.table(dict(zip(names, map(list, zip(*rows)))))
 
 
 def corpus_counts(documents: DataFrame) -> tuple[int, int, float, np.ndarray]:
@@ -163,8 +175,14 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -
         answers = answers.sort_by("bucket")
         flat = lambda name: answers[name].combine_chunks().flatten().to_numpy()
         known = flat("word_totals")
+        pairs = answers["pairs"].to_numpy()
+        kept = np.concatenate([start + np.cumsum(row.values.to_numpy()) for start, row in zip(
+            np.cumsum(pairs) - pairs, answers["steps"])])
+        share, rest = np.zeros(pairs.sum()), np.ones(pairs.sum())
+        both = flat("total") + flat("different")
+        share[kept], rest[kept] = flat("seen") / both, flat("different") / both
         base = (known + PRIOR) / (total + PRIOR * (different + 1))
-        by_tree = flat("shares")[chunk.pair_of] + flat("rests")[chunk.pair_of] * base[chunk.word_of]
+        by_tree = share[chunk.pair_of] + rest[chunk.pair_of] * base[chunk.word_of]
         starts = np.cumsum(chunk.lengths) - chunk.lengths
         return pa.table({
             "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": chunk.lengths,
