@@ -36,8 +36,8 @@ from rentscope.llm.tables import read_corpus_table, settled, text_or_empty
 BUCKETS = 1 << 16
 MAX_LABELLED = 20_000
 GOOD_LOST = 0.002
-# Weight of the raw model in the target model, in n-grams.
-SMOOTHING = 10 * BUCKETS
+# Weight of the raw model in the target model, against one for the target's own n-grams.
+SMOOTHING = 0.1
 
 
 def gram_buckets(text: str) -> np.ndarray:
@@ -77,7 +77,7 @@ def log_ratios(documents: DataFrame, good: DataFrame, key: str = "doc_id", text:
     ratios = np.zeros(BUCKETS)
     if counts["target"].sum():
         raw = counts["raw"] / counts["raw"].sum()
-        target = (counts["target"] + SMOOTHING * raw) / (counts["target"].sum() + SMOOTHING)
+        target = (counts["target"] / counts["target"].sum() + SMOOTHING * raw) / (1 + SMOOTHING)
         ratios[counts["bucket"]] = np.log(target / raw)
     return ratios
 
