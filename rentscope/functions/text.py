@@ -70,12 +70,8 @@ def year_month(date_col: ColumnOrName) -> Column:
 
 
 def amenity_list(c: ColumnOrName) -> Column:
-    """Amenity list text to ``array<string>``; invalid text gives null.
-
-    Double- and single-quoted lists both parse (``allowSingleQuotes``), as a
-    Python literal list would.
-    """
-    return F.from_json(_col(c), "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    """Amenity text, a JSON list of strings, to ``array<string>``; invalid text gives null."""
+    return F.from_json(_col(c), "array<string>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
 
 
 def format_amenities(c: ColumnOrName) -> Column:

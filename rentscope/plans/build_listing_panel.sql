@@ -1,4 +1,4 @@
--- The cleaned listing-month panel. Single-quoted amenity lists are read as lists too.
+-- The cleaned listing-month panel. Text that is not a JSON list holds no amenities.
 WITH d AS (SELECT DISTINCT * FROM listing_snapshots),
 p AS (
   SELECT *, CAST(month(try_strptime(last_scraped, '%Y-%m-%d')) AS INTEGER) AS month,
@@ -38,7 +38,7 @@ cleaned AS (
          coalesce(regexp_replace(regexp_replace(replace(regexp_replace(regexp_replace(k.description, '[^\x00-\x7F]+', '', 'g'),
                 '<[^\n]*?>', ' ', 'g'), chr(10), ' '), '^[ \t\n\x0B\f\r\x1C-\x1F]+', '', 'g'),
                 '[ \t\n\x0B\f\r\x1C-\x1F]+$', '', 'g'), '') AS description_clean,
-         CASE WHEN k.amenities LIKE '[''%' THEN replace(k.amenities, '''', '"') ELSE k.amenities END AS amen_json
+         k.amenities AS amen_json
   FROM k LEFT JOIN tot ON tot.listing_id = k.id
 ), out AS (
   SELECT *, CASE WHEN json_valid(amen_json) AND json_type(amen_json) = 'ARRAY'

@@ -1,6 +1,6 @@
--- Typed fields of every snapshot row. Single-quoted amenity lists are read as lists too.
+-- Typed fields of every snapshot row. Text that is not a JSON list holds no amenities.
 WITH r AS (
-  SELECT *, CASE WHEN amenities LIKE '[''%' THEN replace(amenities, '''', '"') ELSE amenities END AS amen_json
+  SELECT *, amenities AS amen_json
   FROM listing_snapshots
 )
 SELECT id, scrape_id,

@@ -8,6 +8,8 @@ instead of failing the job, and no schema inference pass is made.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,11 +17,30 @@ from pyspark.sql import types as T
 from rentscope.sources.tables import GUEST_REVIEWS, LISTING_SNAPSHOTS
 
 
+def _files(spark: SparkSession, path: str) -> list[str]:
+    """The CSV files that ``path`` (a file, a folder or a pattern) stands for, in order of their names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status for match in system.globStatus(hadoop_path) or []
+             for status in (system.listStatus(match.getPath()) if match.isDirectory() else [match])]
+    return sorted(str(status.getPath()) for status in found
+                  if status.isFile() and not status.getPath().getName().startswith(("_", ".")))
+
+
 def _read_text_table(spark: SparkSession, path: str) -> DataFrame:
+    """All files of a table, with columns matched by name.
+
+    Monthly CSV files differ in the number and order of their columns. Spark takes the
+    header of one file for all, so each is read with its own.
+    """
     if path.endswith(".parquet"):
-        return spark.read.parquet(path)
-    return (spark.read.option("header", "true").option("multiLine", "true").option("quote", '"')
-            .option("escape", '"').option("inferSchema", "false").csv(path))
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    reader = (spark.read.option("header", "true").option("multiLine", "true").option("quote", '"')
+              .option("escape", '"').option("inferSchema", "false"))
+    files = _files(spark, path)
+    if len(files) < 2:
+        return reader.csv(path)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(reader.csv, files))
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:

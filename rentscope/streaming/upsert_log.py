@@ -15,12 +15,10 @@ the row of the highest version, unless that row is a deletion.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 VERSION = "_version"
 DELETED = "_deleted"
@@ -40,12 +38,13 @@ def write_version(changes: DataFrame, path: str, version: int, deleted: str | No
 
 
 def _log(spark: SparkSession, path: str) -> DataFrame | None:
-    if not os.path.exists(path) and "://" not in path:
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+    """The stored versions, or nothing if no table was begun at ``path``; a damaged table raises."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(folder) or not any(
+            status.getPath().getName().startswith(f"{VERSION}=") for status in system.listStatus(folder)):
         return None
+    return spark.read.parquet(path)
 
 
 def committed_versions(spark: SparkSession, path: str) -> DataFrame:

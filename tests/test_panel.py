@@ -89,7 +89,7 @@ def test_price_percent_flag_and_bathroom_parsing(spark):
 
 def test_amenities_and_sanitising(spark):
     got = _one(spark, text.format_amenities, ['["Wifi", "TV", "air"]', "[]", "", "not json", None, "['Oven', 'bbq']"])
-    assert got == ["air, tv, wifi", "", "", "", "", "bbq, oven"]
+    assert got == ["air, tv, wifi", "", "", "", "", ""]
     assert _one(spark, text.sanitize_text, ["A<b\nc> <br />é hi", None, "  x\r\n"]) == ["A<b c>   hi", "", "x"]
 
 
@@ -141,3 +141,18 @@ def test_listing_panel_on_odd_hand_built_rows(spark):
     r = got[0]
     assert r.name == "Nice  flat  near park" and r.bedrooms == 1 and r.amenities == "oven, wifi"
     assert r.total_reviews == 1 and math.isclose(r.log_price, math.log1p(100.0))
+
+
+def test_monthly_files_are_combined_by_column_name(spark, tmp_path):
+    # made-up files: the second has one more column in the middle
+    (tmp_path / "2025-01.csv").write_text('id,name,price\n1,Loft,$10.00\n')
+    (tmp_path / "2025-02.csv").write_text('id,licence,name,price\n2,X-7,Barn,$20.00\n')
+    rows = read_listings(spark, str(tmp_path)).orderBy("id").select("id", "name", "price").collect()
+    assert [tuple(r) for r in rows] == [(1, "Loft", "$10.00"), (2, "Barn", "$20.00")]
+
+
+def test_only_json_lists_hold_amenities(spark):
+    from rentscope.functions.text import format_amenities
+
+    texts = spark.createDataFrame([('["Wifi", "TV"]',), ("['Wifi', 'TV']",), ("Wifi",), (None,)], "a string")
+    assert [r[0] for r in texts.select(format_amenities("a")).collect()] == ["tv, wifi", "", "", ""]

@@ -79,3 +79,12 @@ def test_stream_counts_equal_batch_counts_and_survive_restart(spark, sf0001, tmp
     q.awaitTermination(120)
     final = _rows(review_counts.read_review_counts(spark, table))
     assert final == _rows(reviews.monthly_review_counts(revs.unionByName(more)))
+
+
+def test_version_log_is_found_by_any_form_of_its_path(spark, tmp_path):
+    from rentscope.streaming import upsert_log
+
+    path = f"file:{tmp_path}/log"
+    assert upsert_log.current(spark, path, ["k"]) is None
+    upsert_log.write_version(spark.createDataFrame([(1, "a")], "k int, v string"), path, 0)
+    assert [tuple(r) for r in upsert_log.current(spark, path, ["k"]).collect()] == [(1, "a")]
