@@ -23,12 +23,14 @@ columns are ignored by ``place`` unless asked for in ``keep``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.llm.tables import read_corpus_table, settled, text_or_empty
+from rentscope.session import checkpoint_dir
 
 SLOTS = 4096
 
@@ -103,7 +105,7 @@ def save_map(slot_map: DataFrame, path: str) -> None:
 
 def load_map(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """One version of the map at ``path``, the latest by default."""
-    versions = spark.read.parquet(path)
+    versions = spark.read.schema("virtual_slot int, shard int, version int").parquet(path)
     wanted = versions.agg(F.max("version")).scalar() if version is None else F.lit(version)
     return versions.where(F.col("version") == wanted)
 
@@ -135,7 +137,9 @@ def place(rows: DataFrame, slot_map: DataFrame, key: str = "doc_id") -> DataFram
 def run_shard_corpus(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Put every document into one of ``shards`` shards of near equal bytes."""
     rows = settled(sized(read_corpus_table(spark, data_dir, "documents")))
-    placed = place(rows, settled(first_map(slot_loads(rows), shards)))
+    maps = f"{checkpoint_dir(spark)}/slot-maps-{uuid.uuid4().hex}"
+    save_map(first_map(slot_loads(rows), shards), maps)
+    placed = place(rows, load_map(spark, maps))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
                          F.col("version").alias("map_version"))
