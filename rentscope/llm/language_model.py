@@ -40,10 +40,10 @@ CHUNK_DOCUMENTS = 2_000
 PRIOR = 0.1
 END = b" "  # no word holds a space
 
-ASKED = "bucket long, chunk long, words array<long>, word_counts array<int>, contexts array<int>, " \
-        "followers array<int>, follower_counts array<int>"
-ANSWERED = "chunk long, bucket long, word_totals array<long>, pairs long, steps array<int>, seen array<int>, " \
-           "total array<int>, different array<int>"
+# What chunks ask and are answered. The numbers travel as packed binaries.
+ASKED = "bucket long, chunk long, words binary, word_counts binary, contexts binary, followers binary, " \
+        "follower_counts binary"
+ANSWERED = "chunk long, bucket long, word_totals binary, kept binary, seen binary, total binary, different binary"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -51,9 +51,28 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _steps(values: np.ndarray) -> np.ndarray:
-    """Differences of a rising row of numbers: they are small, and travel in less room."""
-    return np.diff(values, prepend=values.dtype.type(0))
+def _packed(values: np.ndarray) -> bytes:
+    """The numbers compressed, their first bytes together, then their second bytes, and so on."""
+    import zstandard
+
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    import zstandard
+
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the texts, which are shuffled."""
+    import zstandard
+
+    packer = zstandard.ZstdCompressor()
+    for batch in batches:
+        texts = pa.array([packer.compress(text.encode()) for text in batch["text"].to_pylist()], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
 
 
 def tokens_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,24 +86,33 @@ def tokens_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Chunk:
-    """The different words and (context, follower) pairs of some texts, in the order of the model's buckets."""
+    """The different words and (context, follower) pairs of some texts, in the order of the model's 2**bits buckets.
 
-    def __init__(self, texts: list[str], learnt: np.ndarray, common: np.ndarray, buckets: int):
+    The first bits of a hash name its bucket. Of a context, the next 32 bits are kept, so that about one context
+    in ten thousand shares its counts with another, at any corpus size; of a follower, 32 bits, or its place among
+    the common words, which packs better.
+    """
+
+    def __init__(self, texts: list[str], learnt: np.ndarray, common: np.ndarray, bits: int):
         self.tokens, self.lengths = tokens_of(texts)
         learnt = np.repeat(learnt, self.lengths)
         self.words, self.word_of = np.unique(self.tokens, return_inverse=True)
         self.word_counts = np.bincount(self.word_of, learnt, len(self.words)).astype(np.int32)
-        contexts = self._contexts(common)
+        contexts = self._contexts(common) >> np.uint64(32 - bits)
         order = np.lexsort((self.tokens, contexts))
         context, follower = contexts[order], self.tokens[order]
-        new = np.append(True, (context[1:] != context[:-1]) | (follower[1:] != follower[:-1]))
+        new_context = np.append(True, context[1:] != context[:-1])
+        new = new_context | np.append(True, follower[1:] != follower[:-1])
         self.pair_of = np.empty(len(order), np.int64)
         self.pair_of[order] = np.cumsum(new) - 1
-        self.contexts, self.followers = context[new], follower[new]
+        self.context_of = (np.cumsum(new_context) - 1)[new]
+        self.contexts, follower = context[new], follower[new]
+        place = np.searchsorted(common, follower).astype(np.uint32)
+        self.followers = np.where(np.isin(follower, common), place, follower.astype(np.uint32))
         self.pair_counts = np.bincount(self.pair_of, learnt, len(self.contexts)).astype(np.int32)
-        edges = np.arange(buckets + 1)
-        in_bucket = lambda hashes: np.searchsorted(((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), edges)
-        self.word_edges, self.pair_edges = in_bucket(self.words), in_bucket(self.contexts)
+        edges = np.arange(2 ** bits + 1, dtype=np.uint64)
+        self.word_edges = np.searchsorted(self.words >> np.uint64(64 - bits), edges)
+        self.pair_edges = np.searchsorted(self.contexts >> np.uint64(32), edges)
 
     def _contexts(self, common: np.ndarray) -> np.ndarray:
         """The context of each token: the token before it, and more while those are common."""
@@ -102,37 +130,38 @@ class Chunk:
     def questions(self, number: int) -> Iterator[dict]:
         for bucket, (a, b, c, d) in enumerate(zip(self.word_edges, self.word_edges[1:], self.pair_edges, self.pair_edges[1:])):
             if b > a or d > c:
-                yield {"bucket": bucket, "chunk": number, "words": self.words[a:b].view(np.int64),
-                       "word_counts": self.word_counts[a:b], "contexts": _steps(self.contexts[c:d].astype(np.uint32)).view(np.int32),
-                       "followers": self.followers[c:d].astype(np.uint32).view(np.int32),
-                       "follower_counts": self.pair_counts[c:d]}
+                steps = np.diff(self.contexts[c:d].astype(np.uint32), prepend=np.uint32(0))
+                yield {"bucket": bucket, "chunk": number, "words": _packed(self.words[a:b]),
+                       "word_counts": _packed(self.word_counts[a:b]), "contexts": _packed(steps),
+                       "followers": _packed(self.followers[c:d]), "follower_counts": _packed(self.pair_counts[c:d])}
 
 
 def _answer(asked: pa.Table, coincidence: float) -> pa.Table:
-    """Add up one bucket of the model over all chunks. Each chunk gets the totals of its words, and the counts
-    of those of its pairs whose context is kept, in the order it asked."""
-    lists = lambda name: [row.values.to_numpy() for row in asked[name]]
-    flat = lambda rows, kind: np.concatenate([np.empty(0, kind), *rows])
-    asked_words, asked_pairs = lists("words"), lists("followers")
-    words, word = np.unique(flat(asked_words, np.int64), return_inverse=True)
-    totals = np.bincount(word, flat(lists("word_counts"), np.int32), len(words)).astype(np.int64)[word]
-    contexts = flat([np.cumsum(row.view(np.uint32), dtype=np.uint32) for row in lists("contexts")], np.uint32)
-    pairs, pair = np.unique(contexts.astype(np.uint64) << np.uint64(32) | flat(asked_pairs, np.int32).view(np.uint32),
-                            return_inverse=True)
-    seen = np.bincount(pair, flat(lists("follower_counts"), np.int32), len(pairs))
+    """Add up one bucket of the model over all chunks. Each chunk gets the totals of its words, whether each of its
+    contexts is kept, the counts of kept contexts and of the pairs in them, all in the order it asked."""
+    lists = lambda name, kind: [_unpacked(row, kind) for row in asked[name].to_pylist()]
+    asked_words, asked_pairs = lists("words", np.uint64), lists("followers", np.uint32)
+    words, word = np.unique(np.concatenate(asked_words), return_inverse=True)
+    totals = np.bincount(word, np.concatenate(lists("word_counts", np.int32)), len(words)).astype(np.int64)[word]
+    contexts = np.concatenate([np.cumsum(row, dtype=np.uint32) for row in lists("contexts", np.uint32)])
+    pairs, pair = np.unique(contexts.astype(np.uint64) << np.uint64(32) | np.concatenate(asked_pairs), return_inverse=True)
+    seen = np.bincount(pair, np.concatenate(lists("follower_counts", np.int32)), len(pairs))
     _, context = np.unique(pairs >> np.uint64(32), return_inverse=True)
     total, different = np.bincount(context, seen), np.bincount(context, seen > 0)
     alike = np.bincount(context, seen * (seen - 1)) / np.maximum(total * (total - 1), 1)
-    kept = (alike > DIVERGENCE * coincidence)[context][pair]
-    seen, total, different = (x.astype(np.int32) for x in (seen[pair], total[context][pair], different[context][pair]))
+    kept = alike > DIVERGENCE * coincidence
+    seen, context = seen[pair].astype(np.int32), context[pair]
     rows, word_end, pair_end = [], 0, 0
     for chunk, bucket, own_words, own_pairs in zip(asked["chunk"].to_pylist(), asked["bucket"].to_pylist(), asked_words, asked_pairs):
         word_start, pair_start = word_end, pair_end
         word_end, pair_end = word_end + len(own_words), pair_end + len(own_pairs)
-        at = np.flatnonzero(kept[pair_start:pair_end])
-        rows.append((chunk, bucket, totals[word_start:word_end], len(own_pairs), _steps(at).astype(np.int32),
-                     *(x[pair_start:pair_end][at] for x in (seen, total, different))))
-    names = ["chunk", "bucket", "word_totals", "pairs", "steps", "seen", "total", "different"]
+        of_pairs = context[pair_start:pair_end]
+        own = of_pairs[np.diff(of_pairs, prepend=-1) != 0]
+        own_kept = own[kept[own]]
+        rows.append((chunk, bucket, *map(_packed, (
+            totals[word_start:word_end], kept[own], seen[pair_start:pair_end][kept[of_pairs]],
+            total[own_kept].astype(np.int32), different[own_kept].astype(np.int32)))))
+    names = ["chunk", "bucket", "word_totals", "kept", "seen", "total", "different"]
     return pa.table(dict(zip(names, map(list, zip(*rows)))))
 
 
@@ -149,7 +178,7 @@ def corpus_counts(documents: DataFrame) -> tuple[int, int, float, np.ndarray]:
     total, different, squares = words.agg(F.sum("n"), F.count("*"), F.sum(F.col("n").cast("double") ** 2)).first()
     common = [row.word for row in words.where(F.col("n") >= COMMON * (total or 0)).select("word").collect()]
     words.unpersist()
-    return total or 0, different, (squares or 0.0) / max(total or 0, 1) ** 2, np.array(common, np.int64).view(np.uint64)
+    return total or 0, different, (squares or 0.0) / max(total or 0, 1) ** 2, np.sort(np.array(common, np.int64).view(np.uint64))
 
 
 def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,12 +188,16 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -
                             (F.crc32(identity) % 10 == 0).alias("held_out"))
     total, different, coincidence, common = corpus_counts(rows)
     chunks = -(-documents.count() // CHUNK_DOCUMENTS) or 1
-    buckets = -(-chunks // 2)
+    bits = max(1, (chunks // 2).bit_length())
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64(F.lit("chunk"), "doc_id"), F.lit(chunks)).cast("long")) \
-        .repartition("chunk")
+        .mapInArrow(_packed_texts, "doc_id long, text binary, held_out boolean, chunk long").repartition("chunk")
 
     def chunk_of(table: pa.Table) -> Chunk:
-        return Chunk(table["text"].to_pylist(), ~table["held_out"].to_numpy(), common, buckets)
+        import zstandard
+
+        unpacker = zstandard.ZstdDecompressor()
+        texts = [unpacker.decompress(text).decode() for text in table["text"].to_pylist()]
+        return Chunk(texts, ~table["held_out"].to_numpy(), common, bits)
 
     def ask(table: pa.Table) -> pa.Table:
         questions = list(chunk_of(table).questions(table["chunk"][0].as_py()))
@@ -173,16 +206,15 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = chunk_of(table)
         answers = answers.sort_by("bucket")
-        flat = lambda name: answers[name].combine_chunks().flatten().to_numpy()
-        known = flat("word_totals")
-        pairs = answers["pairs"].to_numpy()
-        kept = np.concatenate([start + np.cumsum(row.values.to_numpy()) for start, row in zip(
-            np.cumsum(pairs) - pairs, answers["steps"])])
-        share, rest = np.zeros(pairs.sum()), np.ones(pairs.sum())
-        both = flat("total") + flat("different")
-        share[kept], rest[kept] = flat("seen") / both, flat("different") / both
+        flat = lambda name, kind: np.concatenate([_unpacked(row, kind) for row in answers[name].to_pylist()])
+        known, kept, total_of = flat("word_totals", np.int64), flat("kept", bool), flat("total", np.int32)
+        both, rest = np.ones(len(kept)), np.ones(len(kept))
+        both[kept] = total_of + flat("different", np.int32)
+        rest[kept] = 1 - total_of / both[kept]
+        seen = np.zeros(len(chunk.contexts))
+        seen[kept[chunk.context_of]] = flat("seen", np.int32)
         base = (known + PRIOR) / (total + PRIOR * (different + 1))
-        by_tree = share[chunk.pair_of] + rest[chunk.pair_of] * base[chunk.word_of]
+        by_tree = (seen / both[chunk.context_of])[chunk.pair_of] + rest[chunk.context_of][chunk.pair_of] * base[chunk.word_of]
         starts = np.cumsum(chunk.lengths) - chunk.lengths
         return pa.table({
             "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": chunk.lengths,
