@@ -26,11 +26,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm.tables import read_corpus_table, text_or_empty
-from rentscope.llm.tokens import Parts
 
 # A word is common, and no context by itself, from this share of all tokens on.
 COMMON = 1e-4
@@ -75,14 +75,29 @@ def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
 
 
-def tokens_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens of the texts, end tokens included, and the number of tokens of each text."""
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rising hashes of the different tokens, the place among them of each token, and the number of tokens of
+    each text. Every text has an end token."""
     import xxhash
 
-    parts = Parts([*text.encode().lower().split(), END] for text in texts)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, parts.different), np.uint64, len(parts.different))
-    lengths = np.array([len(text) for text in parts.texts], np.int64)
-    return hashes[np.concatenate(parts.texts)] if len(lengths) else hashes, lengths
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    lengths = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    words = words.flatten().dictionary_encode()
+    different = words.dictionary.cast(pa.binary()).to_pylist()
+    found = words.indices.to_numpy()
+    if b"" in different:  # left by white space at either end of a text
+        filled = found != different.index(b"")
+        lengths = np.bincount(np.repeat(np.arange(len(lengths)), lengths)[filled], minlength=len(lengths))
+        found = found[filled]
+        different[different.index(b"")] = END
+    else:
+        different.append(END)
+    found = np.insert(found, np.cumsum(lengths), different.index(END))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, different), np.uint64, len(different))
+    order = np.argsort(hashes)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return hashes[order], place[found], lengths + 1
 
 
 class Chunk:
@@ -93,38 +108,34 @@ class Chunk:
     the common words, which packs better.
     """
 
-    def __init__(self, texts: list[str], learnt: np.ndarray, common: np.ndarray, bits: int):
-        self.tokens, self.lengths = tokens_of(texts)
+    def __init__(self, texts: pa.Array, learnt: np.ndarray, common: np.ndarray, bits: int):
+        self.words, self.word_of, self.lengths = tokens_of(texts)
         learnt = np.repeat(learnt, self.lengths)
-        self.words, self.word_of = np.unique(self.tokens, return_inverse=True)
         self.word_counts = np.bincount(self.word_of, learnt, len(self.words)).astype(np.int32)
-        contexts = self._contexts(common) >> np.uint64(32 - bits)
-        order = np.lexsort((self.tokens, contexts))
-        context, follower = contexts[order], self.tokens[order]
-        new_context = np.append(True, context[1:] != context[:-1])
-        new = new_context | np.append(True, follower[1:] != follower[:-1])
-        self.pair_of = np.empty(len(order), np.int64)
-        self.pair_of[order] = np.cumsum(new) - 1
-        self.context_of = (np.cumsum(new_context) - 1)[new]
-        self.contexts, follower = context[new], follower[new]
-        place = np.searchsorted(common, follower).astype(np.uint32)
-        self.followers = np.where(np.isin(follower, common), place, follower.astype(np.uint32))
-        self.pair_counts = np.bincount(self.pair_of, learnt, len(self.contexts)).astype(np.int32)
+        is_common = np.isin(self.words, common)
+        contexts, context_of = np.unique(self._contexts(is_common) >> np.uint64(32 - bits), return_inverse=True)
+        pairs, self.pair_of = np.unique(context_of * len(self.words) + self.word_of, return_inverse=True)
+        self.context_of, follower = np.divmod(pairs, len(self.words))
+        self.contexts = contexts[self.context_of]
+        codes = np.where(is_common, np.searchsorted(common, self.words).astype(np.uint32), self.words.astype(np.uint32))
+        self.followers = codes[follower]
+        self.pair_counts = np.bincount(self.pair_of, learnt, len(pairs)).astype(np.int32)
         edges = np.arange(2 ** bits + 1, dtype=np.uint64)
         self.word_edges = np.searchsorted(self.words >> np.uint64(64 - bits), edges)
         self.pair_edges = np.searchsorted(self.contexts >> np.uint64(32), edges)
 
-    def _contexts(self, common: np.ndarray) -> np.ndarray:
+    def _contexts(self, is_common: np.ndarray) -> np.ndarray:
         """The context of each token: the token before it, and more while those are common."""
-        ends = np.cumsum(self.lengths)
-        place = np.arange(len(self.tokens)) - np.repeat(ends - self.lengths, self.lengths)
-        end = tokens_of([""])[0][0]
-        found = np.zeros(len(self.tokens), np.uint64)
-        growing = np.ones(len(self.tokens), bool)
+        tokens, common = self.words[self.word_of], is_common[self.word_of]
+        starts = np.cumsum(self.lengths) - self.lengths
+        end = tokens[-1]
+        found = np.zeros(len(tokens), np.uint64)
+        growing = np.arange(len(tokens))
         for back in (1, 2, 3):
-            before = np.where(place >= back, np.roll(self.tokens, back), end)
-            found = np.where(growing, _mixed(found + before), found)
-            growing &= np.isin(before, common) & (place >= back)
+            before = growing - back
+            outside = before < np.repeat(starts, self.lengths)[growing]
+            found[growing] = _mixed(found[growing] + np.where(outside, end, tokens[before]))
+            growing = growing[common[before] & ~outside]
         return found
 
     def questions(self, number: int) -> Iterator[dict]:
@@ -170,8 +181,10 @@ def corpus_counts(documents: DataFrame) -> tuple[int, int, float, np.ndarray]:
     coincide, and the hashes of the common words (at most 1 / ``COMMON``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, counts = np.unique(tokens_of(batch.column(0).to_pylist())[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+            words, word_of, _ = tokens_of(batch.column(0))
+            counts = np.bincount(word_of, minlength=len(words))
+            held = counts > 0
+            yield pa.RecordBatch.from_arrays([pa.array(words[held].view(np.int64)), pa.array(counts[held])], ["word", "n"])
 
     words = documents.where("not held_out").select("text").mapInArrow(count, "word long, n long") \
         .groupBy("word").agg(F.sum("n").alias("n")).persist()
@@ -196,7 +209,7 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -
         import zstandard
 
         unpacker = zstandard.ZstdDecompressor()
-        texts = [unpacker.decompress(text).decode() for text in table["text"].to_pylist()]
+        texts = pa.array([unpacker.decompress(text) for text in table["text"].to_pylist()], pa.string())
         return Chunk(texts, ~table["held_out"].to_numpy(), common, bits)
 
     def ask(table: pa.Table) -> pa.Table:
