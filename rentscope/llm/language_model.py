@@ -83,7 +83,7 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     lengths = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
     words = words.flatten().dictionary_encode()
-    different = words.dictionary.cast(pa.binary()).to_pylist()
+    different = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
     found = words.indices.to_numpy()
     if b"" in different:  # left by white space at either end of a text
         filled = found != different.index(b"")
