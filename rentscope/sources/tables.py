@@ -47,6 +47,20 @@ GUEST_REVIEWS = _struct(
     ("reviewer_name", _S), ("comments", _S),
 )
 
+# Nightly rates and availability as each scrape published them for the year ahead.
+LISTING_CALENDAR = _struct(
+    ("listing_id", _L), ("scrape_id", _L), ("date", _S), ("available", _S), ("price", _S),
+    ("minimum_nights", _I), ("maximum_nights", _I),
+)
+
+# What hosts enter about listings that are not on the market yet.
+LISTING_DRAFTS = _struct(
+    ("draft_id", _L), ("city", _S), ("month", _I), ("name", _S), ("description", _S),
+    ("neighbourhood_cleansed", _S), ("latitude", _D), ("longitude", _D), ("property_type", _S),
+    ("room_type", _S), ("accommodates", _I), ("bedrooms", _I), ("beds", _I), ("bathrooms", _D),
+    ("amenities", _S), ("review_scores_rating", _D), ("host_is_superhost", _I),
+)
+
 AXES = ["location", "size_capacity", "quality", "amenities", "description", "seasonality"]
 
 # Exported scoring table of a trained model: listing x month x model.
@@ -87,6 +101,8 @@ TRAINING_EPOCHS = _struct(
 SCHEMAS: dict[str, T.StructType] = {
     "listing_snapshots": LISTING_SNAPSHOTS,
     "guest_reviews": GUEST_REVIEWS,
+    "listing_calendar": LISTING_CALENDAR,
+    "listing_drafts": LISTING_DRAFTS,
     "listing_scores": LISTING_SCORES,
     "listing_vectors": LISTING_VECTORS,
     "neighbourhood_areas": NEIGHBOURHOOD_AREAS,

@@ -22,6 +22,7 @@ JOBS = {
     "price_vs_neighbourhood": explorer.run_price_vs_neighbourhood,
     "factor_breakdown": explain.run_factor_breakdown,
     "explain_listing_waterfall": explain.run_explain_listing_waterfall,
+    "explain_dearest_listing": explain.run_explain_dearest_listing,
     "axis_importance_weights": explain.run_axis_importance_weights,
     "match_confidence": explain.run_match_confidence,
 }
