@@ -5,21 +5,18 @@ continuous column the final merge of a group holds all of its distinct
 values in one task. Here a quantile sketch does the heavy lifting:
 
 1. ``percentile_approx`` (rank error at most n / accuracy) gives, for every
-   wanted percentile, a band [lo, hi] around p that surely holds the rows of
-   the two ranks the interpolation needs;
-2. one pass counts, per group, the rows below each band (each row falls in
-   one segment between consecutive band starts; a partial count per segment,
-   then a running sum over the few segments);
+   wanted percentile, a band [lo, hi] around p;
+2. one aggregation counts, per group, the rows below each band and finds the
+   nearest value on either side of it;
 3. only rows inside a band are ranked: they are first counted per distinct
    value (so a value repeated on a third of all rows is one row), and a
    running sum over the band's distinct values (about 4 n / accuracy of them)
    gives each value its rank range.
 
 The result equals ``percentile`` (and DuckDB's ``quantile_cont``): the value
-at position (n - 1) p, interpolated between its two neighbouring ranks.
-Groups of at most ten times ``accuracy`` rows, where a band could miss the
-neighbouring rank, use ``percentile`` directly: their value maps are bounded
-by that size.
+at position (n - 1) p, interpolated between its two neighbouring ranks. The
+band reaches within one rank of both; the nearest values outside it supply a
+rank that it misses. Groups of every size take this one way.
 """
 
 from __future__ import annotations
@@ -29,74 +26,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentscope.operators.joins import checked_broadcast
-
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], group: Sequence[str] = (),
                       accuracy: int = 10_000) -> DataFrame:
     """One row per group (one row overall without ``group``) with ``q`` = the array of
-    exact percentiles of ``value`` at ``probs``, which must be ascending. Nulls are
-    ignored; a group without any value is left out."""
-    group = list(group)
-    probs = [float(p) for p in probs]
+    exact percentiles of ``value`` at ``probs``. Nulls are ignored; a group without any value is left out."""
+    k = len(probs)
     margin = 2.0 / accuracy
-    small_limit = 10 * accuracy
-    rows = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    exact = F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("q")
-    # one scalar: when every group is within the bounded size, their value maps are small
-    largest = rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= small_limit:
-        return rows.groupBy(*group).agg(exact)
+    # structs compare null fields as equal, so a null group joins like any other
+    key = F.struct(*group) if group else F.lit(0)
+    rows = df.select(key.alias("_key"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
 
-    lo_p = [max(0.0, p - margin) for p in probs]
-    hi_p = [min(1.0, p + margin) for p in probs]
-    sketch = rows.groupBy(*group).agg(
+    edges = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    sketch = rows.groupBy("_key").agg(
         F.count("*").alias("_n"),
-        F.percentile_approx("_v", F.array(*[F.lit(x) for x in lo_p + hi_p]), accuracy).alias("_a"),
-    )
-    k = len(probs)
-    bands = sketch.select(*group, "_n", F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(p).alias("p"),
-                 F.col("_a")[i].alias("lo"), F.col("_a")[k + i].alias("hi"))
-        for i, p in enumerate(probs)]).alias("_bands"))
-    # one row per group: broadcast after a size check; without groups a scalar subquery
-    keys = group or ["_all"]
+        F.percentile_approx("_v", F.array(*[F.lit(float(x)) for x in edges]), accuracy).alias("_edges"))
     if group:
-        tagged = rows.join(checked_broadcast(bands), keys)
+        tagged = rows.join(sketch, "_key")
     else:
-        one = bands.select(F.struct("_n", "_bands")).scalar()
-        tagged = rows.withColumns({"_all": F.lit(1), "_n": one["_n"], "_bands": one["_bands"]})
-    small = tagged.where(F.col("_n") <= small_limit).groupBy(*keys).agg(exact)
-    tagged = tagged.where(F.col("_n") > small_limit)
+        one = sketch.select(F.struct("_n", "_edges")).scalar()
+        tagged = rows.withColumns({"_n": one["_n"], "_edges": one["_edges"]})
 
-    # rows below each band start: a segment index per row, partial counts, running sums
-    seg = F.size(F.filter(F.col("_bands"), lambda b: b["lo"] <= F.col("_v"))) - 1
-    seg_counts = tagged.groupBy(*keys, seg.alias("_seg")).agg(F.count("*").alias("_c"))
-    below = seg_counts.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("i"), "_seg", "_c") \
-        .where(F.col("_seg") < F.col("i")).groupBy(*keys, "i").agg(F.sum("_c").alias("_below"))
+    def band(i: int):
+        return F.col("_edges")[i], F.col("_edges")[k + i]
 
-    inside = tagged.select(*keys, "_v", "_n", F.explode(F.filter(
-        F.col("_bands"), lambda b: (b["lo"] <= F.col("_v")) & (F.col("_v") <= b["hi"]))).alias("b"))
-    values = inside.groupBy(*keys, F.col("b.i").alias("i"), F.col("b.p").alias("p"), "_n", "_v") \
-        .agg(F.count("*").alias("_c"))
-    values = values.join(below, [*keys, "i"], "left").fillna({"_below": 0})
-    before = F.sum("_c").over(Window.partitionBy(*keys, "i").orderBy("_v")
-                              .rowsBetween(Window.unboundedPreceding, -1))
-    values = values.withColumn("_start", F.col("_below") + F.coalesce(before, F.lit(0)))
-    values = values.withColumn("_end", F.col("_start") + F.col("_c") - 1)
-    pos = (F.col("_n") - 1) * F.col("p")
-    lower, upper = F.floor(pos), F.ceil(pos)
-    has_lower = (F.col("_start") <= lower) & (lower <= F.col("_end"))
-    has_upper = (F.col("_start") <= upper) & (upper <= F.col("_end"))
-    picked = values.where(has_lower | has_upper).groupBy(*keys, "i").agg(
-        F.first(pos).alias("_pos"),
-        F.max(F.when(has_lower, F.col("_v"))).alias("_vl"),
-        F.max(F.when(has_upper, F.col("_v"))).alias("_vu"),
-    )
-    q = picked.select(*keys, "i", (F.col("_vl") + (F.col("_pos") - F.floor("_pos")) * (F.col("_vu") - F.col("_vl")))
-                      .alias("_q"))
-    out = q.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("i", "_q"))).alias("_qs"))  # k entries
-    out = out.select(*keys, F.transform("_qs", lambda x: x["_q"]).alias("q")).unionByName(small)
-    if group:
-        return sketch.select(*group).join(out, group, "left")
-    return out.drop("_all")
+    around = tagged.groupBy("_key", "_n").agg(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"),
+                 F.count_if(F.col("_v") < band(i)[0]).alias("below"),
+                 F.max(F.when(F.col("_v") < band(i)[0], F.col("_v"))).alias("previous"),
+                 F.min(F.when(F.col("_v") > band(i)[1], F.col("_v"))).alias("next"))
+        for i, p in enumerate(probs)]).alias("_bands")).select("_key", "_n", F.inline("_bands"))
+
+    bands = F.array(*[F.when(F.col("_v").between(*band(i)), F.lit(i)) for i in range(k)])
+    values = tagged.select("_key", "_v", F.explode(F.array_compact(bands)).alias("i")) \
+        .groupBy("_key", "i", "_v").agg(F.count("*").alias("_c"))
+    ranks = Window.partitionBy("_key", "i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    values = values.withColumn("_to", F.sum("_c").over(ranks)).join(around, ["_key", "i"])
+
+    position = (F.col("_n") - 1) * F.col("p")
+
+    def ranked(rank):
+        """The value at a rank, from the band or next to it."""
+        inside = (F.col("below") + F.col("_to") - F.col("_c") <= rank) & (rank < F.col("below") + F.col("_to"))
+        outside = F.when(rank < F.col("below"), F.col("previous")).otherwise(F.col("next"))
+        return F.coalesce(F.max(F.when(inside, F.col("_v"))), F.max(outside))
+
+    lower, upper = ranked(F.floor(position)), ranked(F.ceil(position))
+    share = F.max(position - F.floor(position))
+    found = values.groupBy("_key", "i").agg((lower + share * (upper - lower)).alias("q"))
+    out = found.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("i", "q"))).alias("_q"))  # one entry per prob
+    return out.select(*[F.col("_key")[name].alias(name) for name in group], F.col("_q.q").alias("q"))

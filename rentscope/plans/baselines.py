@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentscope.functions.geo import geo_encoding
-from rentscope.operators.joins import checked_broadcast
 from rentscope.operators.quantiles import exact_percentiles
 from rentscope.sources.tables import read_table
 
@@ -49,12 +48,11 @@ def neighbourhood_log_baseline(scores: DataFrame) -> DataFrame:
 def attach_baseline(rows: DataFrame, baseline: DataFrame, out: str = "baseline") -> DataFrame:
     """Look up each row's neighbourhood baseline; unseen neighbourhoods get the fallback.
 
-    The baseline table has one row per neighbourhood: it is broadcast after a
-    size check; the fallback is a scalar subquery."""
+    The fallback is a scalar subquery."""
     named = baseline.where(F.col("neighbourhood_cleansed").isNotNull()).select(
         "neighbourhood_cleansed", F.col("log_mean").alias("_nb"))
     fallback = baseline.where(F.col("neighbourhood_cleansed").isNull()).agg(F.max("log_mean")).scalar()
-    joined = rows.join(checked_broadcast(named), "neighbourhood_cleansed", "left")
+    joined = rows.join(named, "neighbourhood_cleansed", "left")
     return joined.withColumn(out, F.coalesce(F.col("_nb"), fallback)).drop("_nb")
 
 
@@ -67,7 +65,7 @@ def seasonal_baseline_lookup(scores: DataFrame) -> DataFrame:
     mm = neighbourhood_log_means(train, ["month"]).select("month", F.col("log_mean").alias("_mm"))
     applied = observed_rows(scores).select("listing_id", "month", "split", "neighbourhood_cleansed", "price")
     glob = applied.agg(F.avg(F.log1p("price"))).scalar()  # one value, computed once
-    j = applied.join(checked_broadcast(nm), ["neighbourhood_cleansed", "month"], "left")
+    j = applied.join(nm, ["neighbourhood_cleansed", "month"], "left")
     j = j.join(F.broadcast(mm), "month", "left")  # at most 12 rows
     level = F.when(F.col("_nm").isNotNull(), "neighbourhood_month").when(F.col("_mm").isNotNull(), "month") \
         .otherwise("global")
@@ -100,11 +98,10 @@ def fit_vocabularies(scores: DataFrame) -> DataFrame:
 
 
 def apply_vocabulary(rows: DataFrame, vocab: DataFrame, column: str, out: str | None = None) -> DataFrame:
-    """Index ``column`` with a fitted vocabulary; unseen values and nulls get 0.
-    The vocabulary (one row per distinct training value) is broadcast after a size check."""
+    """Index ``column`` with a fitted vocabulary; unseen values and nulls get 0."""
     out = out or f"{column}_idx"
     v = vocab.where(F.col("column") == column).select(F.col("value").alias("_v"), F.col("idx").alias(out))
-    joined = rows.join(checked_broadcast(v), rows[column].cast("string") == F.col("_v"), "left")
+    joined = rows.join(v, rows[column].cast("string") == F.col("_v"), "left")
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(0))).drop("_v")
 
 

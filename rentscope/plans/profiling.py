@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentscope.functions.text import parse_price
-from rentscope.operators.joins import checked_broadcast
 from rentscope.operators.reshape import distinct_by_key, long_format
 from rentscope.sources.tables import read_table
 
@@ -73,7 +72,7 @@ def price_histogram(snapshots: DataFrame, bins: int = 50) -> DataFrame:
         F.min("price").alias("lo"), F.max("price").alias("hi"), F.count("*").alias("city_rows")
     ).withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     raw_bin = F.floor((F.col("price") - F.col("lo")) / F.col("width")).cast("int")
-    binned = priced.join(checked_broadcast(bounds), "city").select(
+    binned = priced.join(bounds, "city").select(
         "city",
         F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(F.least(raw_bin, F.lit(bins - 1))).alias("bin"),
     )

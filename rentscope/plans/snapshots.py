@@ -9,7 +9,6 @@ from rentscope.functions.text import (
     amenity_list, bathrooms_numeric, bathrooms_type, flag_to_int, format_amenities, parse_iso_date,
     parse_price, parse_rate, sanitize_text, year_month,
 )
-from rentscope.operators.joins import checked_broadcast
 from rentscope.operators.reshape import distinct_by_key
 from rentscope.operators.sampling import seeded_hash
 from rentscope.sources.tables import read_table
@@ -105,8 +104,7 @@ def approximate_price_trim(snapshots: DataFrame, lower: float = 0.05, upper: flo
     rows = rows.where(F.col("price_per_person").isNotNull())
     bounds = rows.groupBy("city").agg(
         F.percentile_approx("price_per_person", F.array(F.lit(lower), F.lit(upper)), accuracy).alias("b"))
-    # One row per city: broadcast after a size check.
-    kept = rows.join(checked_broadcast(bounds), "city").where(
+    kept = rows.join(bounds, "city").where(
         F.col("price_per_person").between(F.col("b")[0], F.col("b")[1]))
     return kept.select("id", "scrape_id", "city", "price_per_person")
 

@@ -54,18 +54,6 @@ def test_shuffle_partition_sizing(spark, sf001):
     assert table_bytes(spark, f"{sf001}/listing_snapshots.parquet") > 0
 
 
-def test_checked_broadcast_marks_only_small_tables(spark):
-    from rentscope.operators.joins import checked_broadcast
-
-    small = spark.range(10)
-    big = spark.range(50)
-    left = spark.range(100)
-    plan_small = left.join(checked_broadcast(small, max_rows=20), "id")._jdf.queryExecution().optimizedPlan().toString()
-    plan_big = left.join(checked_broadcast(big, max_rows=20), "id")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan_small.lower()
-    assert "broadcast" not in plan_big.lower()
-
-
 def test_checkpoint_folder_comes_from_the_session(spark):
     from rentscope.session import checkpoint_dir
 

@@ -156,3 +156,12 @@ def test_only_json_lists_hold_amenities(spark):
 
     texts = spark.createDataFrame([('["Wifi", "TV"]',), ("['Wifi', 'TV']",), ("Wifi",), (None,)], "a string")
     assert [r[0] for r in texts.select(format_amenities("a")).collect()] == ["tv, wifi", "", "", ""]
+
+
+def test_building_the_panel_plan_starts_no_job(spark, sf001):
+    spark.sparkContext.setJobGroup("panel-plan", "building the plan")
+    try:
+        panel.run_build_listing_panel(spark, sf001)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("panel-plan")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
