@@ -212,6 +212,46 @@ def test_language_scores_have_an_exact_base_and_a_better_tree(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_language_scores_back_off_to_the_longest_kept_context(spark):
+    phrases = [" ".join(random.Random(i).choices([f"w{n}" for n in range(60)], k=5)) for i in range(40)]
+    texts = {i: " ".join(random.Random(1000 + i).choices([*phrases, "w1", "w2", f"rare{i}"], k=25)) for i in range(150)}
+    tokens = {i: [*text.split(), None] for i, text in texts.items()}
+    learnt = {i for i in texts if zlib.crc32(str(i).encode()) % 10}
+    words = Counter(t for i in learnt for t in tokens[i])
+    total = sum(words.values())
+    common = {t for t, n in words.items() if n >= language_model.COMMON * total}
+
+    def contexts(held, at):
+        """The contexts of one token, the shortest first."""
+        found = [(held[at - 1] if at else None,)]
+        while len(found) < 3 and at - len(found) >= 0 and found[-1][0] in common:
+            found.append((held[at - len(found) - 1] if at > len(found) else None, *found[-1]))
+        return found
+
+    followers = {}
+    for i in learnt:
+        for at, token in enumerate(tokens[i]):
+            for context in contexts(tokens[i], at):
+                followers.setdefault(context, Counter())[token] += 1
+
+    def alike(context):
+        counts = followers.get(context, {}).values()
+        return sum(n * (n - 1) for n in counts) / max(sum(counts) * (sum(counts) - 1), 1)
+
+    corpus, lengths = sum(n * n for n in words.values()) / total ** 2, Counter()
+    for r in language_model.score_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
+        score = 0
+        for at, token in enumerate(tokens[r.doc_id]):
+            chance, used = (words[token] + 0.1) / (total + 0.1 * (len(words) + 1)), 0
+            for context in contexts(tokens[r.doc_id], at):
+                if alike(context) > language_model.DIVERGENCE * (alike(context[1:]) if context[1:] else corpus):
+                    own, used = followers[context], len(context)
+                    chance = (own[token] + len(own) * chance) / (own.total() + len(own))
+            score, lengths[used] = score + math.log10(chance), lengths[used] + 1
+        assert math.isclose(r.score, score, rel_tol=1e-9)
+    assert min(lengths[n] for n in range(4)) > 0
+
+
 def test_quality_draw_separates_unseen_documents(spark):
     good = [(i, " ".join(random.Random(i).choices("the of and to in is was for on with".split(), k=80))) for i in range(300)]
     junk = [(i, " ".join(random.Random(i).choices("win!!! $$$ click @@ free### now%%".split(), k=80))) for i in range(300, 400)]
