@@ -18,8 +18,8 @@ first cut down to short aligned excerpts that may hold an end of a repeat:
    per excerpt and updates the order and whether neighbours have a window in common.
    Anchors with more than ``CROWDED`` differing surroundings count their windows by hash instead.
 
-Results on odd input: null and short texts lose nothing; a document without an id keeps its
-text and is not compared; repeated rows are repeats of each other; an empty table gives an empty result.
+Results on odd input: null and short texts lose nothing; documents without an id are
+compared like all others; repeated rows are repeats of each other; an empty table gives an empty result.
 Ids must be unique for the rest (rows that share an id are judged as one place).
 """
 
@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentscope.llm.tables import read_corpus_table, text_or_empty
+from rentscope.llm.tables import read_corpus_table, text_or_empty, with_own_ids
 from rentscope.session import checkpoint_dir
 
 WINDOW = 200
@@ -47,8 +47,6 @@ CROWDED = 100_000
 TASK_EXCERPTS = 50_000
 CHUNK_BYTES = 1 << 20
 
-NO_ID = -(1 << 63)  # stands for a null id
-
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
@@ -214,7 +212,7 @@ def repeated_spans(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
     ``documents`` has a ``doc_id`` that is never null, a ``text``, and any other columns.
     """
     path = f"{checkpoint_dir(documents.sparkSession)}/anchors-{uuid.uuid4().hex}"
-    find_anchors(documents.where(F.col("doc_id") != NO_ID).select("doc_id", "text")).write.parquet(path)
+    find_anchors(documents.select("doc_id", "text")).write.parquet(path)
     found = documents.sparkSession.read.parquet(path)
 
     # half of all anchors occur once: they leave before the others move; very frequent ones are dealt out by surroundings too
@@ -255,9 +253,9 @@ def _kept(text: bytes, runs: list[tuple[int, int]]) -> bytes:
 
 def _with_id(documents: DataFrame, key: str, text: str) -> DataFrame:
     """``doc_id`` (never null) and ``text`` (never null) first, then all original columns as one."""
-    return documents.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                            text_or_empty(text).alias("text"),
+    rows = documents.select(F.col(key).cast("long").alias("doc_id"), text_or_empty(text).alias("text"),
                             F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text]).alias("others"))
+    return with_own_ids(rows, "doc_id")
 
 
 def describe_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -265,19 +263,19 @@ def describe_repeats(documents: DataFrame, key: str = "doc_id", text: str = "tex
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for value, spans in zip(batch.column(1), batch.column(2)):
+            for value, spans in zip(batch.column(1), batch.column(3)):
                 data = value.as_py().encode()
                 runs = merged(spans.as_py(), len(data))
                 rows.append((len(data), sum(b - a for a, b in runs), len(runs), hashlib.sha256(_kept(data, runs)).hexdigest()))
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array(c, kind) for c, kind in zip(columns, [*[pa.int64()] * 3, pa.string()])]],
+                [batch.column(2), *[pa.array(c, kind) for c, kind in zip(columns, [*[pa.int64()] * 3, pa.string()])]],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    rows = _with_id(documents, key, text).select("doc_id", "text")
-    found = rows.join(repeated_spans(rows), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    rows = _with_id(documents, key, text).select("doc_id", "text", F.col(f"others.`{key}`").cast("long").alias("given_id"))
+    found = rows.join(repeated_spans(rows), "doc_id", "left").select("doc_id", "text", "given_id", "spans").mapInArrow(
         describe, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))).withColumnRenamed("doc_id", key)
+    return found.withColumnRenamed("doc_id", key)
 
 
 def drop_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -27,6 +27,18 @@ def text_or_empty(column: str | Column = "text") -> Column:
     return F.coalesce(column if isinstance(column, Column) else F.col(column), F.lit(""))
 
 
+def with_own_ids(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with numbers of their own, from the largest long down, for nulls in the long column ``key``.
+
+    Rows that had none are written once, so that their numbers are the same each time they are read.
+    """
+    missing = rows.where(F.col(key).isNull())
+    if missing.isEmpty():
+        return rows
+    numbered = missing.withColumn(key, F.lit((1 << 63) - 1) - F.monotonically_increasing_id())
+    return rows.where(F.col(key).isNotNull()).unionByName(settled(numbered))
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """``rows`` written once to the cluster's checkpoint folder and read from there.
 

@@ -105,6 +105,17 @@ def test_repeated_bytes_match_a_search_of_all_windows(documents, crowded, monkey
         assert found[i].kept_sha256 == hashlib.sha256(data[~mark].tobytes()).hexdigest()
 
 
+def test_documents_without_an_id_lose_their_repeats(documents):
+    nameless = documents.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, F.col("doc_id")))
+    marks = _repeated(TEXTS, repeats.WINDOW)
+    found = repeats.describe_repeats(nameless).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed) for r in found) == Counter(
+        (None if i % 2 else i, len(mark), mark.sum()) for i, mark in enumerate(marks))
+    left = repeats.drop_repeats(nameless).where("doc_id is null").select(F.octet_length("text")).collect()
+    whole = [i for i in range(1, len(TEXTS), 2) if (TEXTS[i] or "").isascii()]
+    assert not Counter(int((~marks[i]).sum()) for i in whole) - Counter(r[0] for r in left)
+
+
 def test_byte_bpe_equals_the_tokenizer_and_decodes(documents):
     from tokenizers import Tokenizer
 
