@@ -16,8 +16,9 @@ fingerprints differ in at most ``distance`` bits. Only different fingerprints ar
 
 Results on odd input: a text without words (or null) has fingerprint zero and is linked
 like any other; a text shorter than a shingle is hashed whole; a null id joins
-its group but is never its name; repeated rows share a component; an empty table gives an
-empty result. ``drop_near_copies`` returns all columns unchanged and keeps rows without an id.
+its group and links others, but is never its name (a group without any id has none); repeated rows share a
+component; an empty table gives an empty result. ``drop_near_copies`` returns all columns unchanged; of a group,
+a row without an id stays only if no row has one, and then one stays.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm.components import smallest_reachable
-from rentscope.llm.tables import read_corpus_table, settled, text_or_empty
+from rentscope.llm.tables import read_corpus_table, settled, text_or_empty, with_own_ids
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -180,17 +181,22 @@ def near_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", w
     """One row per document: its fingerprint and the smallest id that links lead to."""
     prints = settled(fingerprints(documents, key, text, words))
     different = settled(prints.groupBy("print").agg(F.min(key).alias("id")))
-    groups = smallest_reachable(near_pairs(different.where("id is not null"), distance))
-    named = different.join(groups, "id", "left").select("print", F.coalesce("component", "id").alias("component_id"))
+    links = near_pairs(different.select(F.col("print").alias("id"), "print"), distance)
+    groups = smallest_reachable(links).withColumnRenamed("id", "print")
+    grouped = different.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
+    names = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = grouped.join(names, "component").select("print", "component_id")
     return prints.join(named, "print").select(key, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                      distance: int = DISTANCE) -> DataFrame:
     """``documents`` with only the smallest id of each group, all columns unchanged."""
-    groups = near_groups(documents, key, text, words, distance)
-    dropped = settled(groups.where(F.col(key) != F.col("component_id")).select(key).distinct())
-    return documents.join(dropped, key, "left_anti").select(*documents.columns)
+    rows = with_own_ids(documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"),
+                                         F.struct("*").alias("document")), "doc_id")
+    groups = near_groups(rows, words=words, distance=distance)
+    dropped = settled(groups.where("doc_id <> component_id").select("doc_id").distinct())
+    return rows.join(dropped, "doc_id", "left_anti").select("document.*")
 
 
 def run_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

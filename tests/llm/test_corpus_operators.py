@@ -176,6 +176,21 @@ def test_near_groups_name_the_smallest_id(documents):
     assert {found[i] for i in (9, 10, 11, 12)} == {9}
 
 
+def test_near_copies_without_an_id_link_others_and_go(spark):
+    base = _words(7, 400).split()
+    texts = [" ".join([*base[:-n], *_words(8, n).split()]) for n in range(1, 60)]
+    prints = [simhash.fingerprint(text) for text in texts]
+    near = lambda a, b: ((prints[a] ^ prints[b]) & (1 << 64) - 1).bit_count() <= 2
+    a, b, c = next((a, b, c) for b in range(59) for a in range(59) for c in range(59)
+                   if near(a, b) and near(b, c) and not near(a, c))
+    lone = _words(9, 50)
+    rows = [(5, texts[a]), (None, texts[b]), (6, texts[c]), (None, lone), (None, lone)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((r.doc_id, r.component_id) for r in simhash.near_groups(documents).collect())
+    assert found == {(5, 5): 1, (None, 5): 1, (6, 5): 1, (None, None): 2}
+    assert Counter(map(tuple, simhash.drop_near_copies(documents).collect())) == {(5, texts[a]): 1, (None, lone): 1}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     vectors = np.random.default_rng(3).standard_normal((400, 16))
     vectors[7] = vectors[3]
