@@ -33,10 +33,11 @@ def with_own_ids(rows: DataFrame, key: str) -> DataFrame:
     Rows that had none are written once, so that their numbers are the same each time they are read.
     """
     missing = rows.where(F.col(key).isNull())
+    never_null = F.coalesce(key, F.lit(0))  # known to the planner, so that joins share one shuffle of the rows
     if missing.isEmpty():
-        return rows
+        return rows.withColumn(key, never_null)
     numbered = missing.withColumn(key, F.lit((1 << 63) - 1) - F.monotonically_increasing_id())
-    return rows.where(F.col(key).isNotNull()).unionByName(settled(numbered))
+    return rows.where(F.col(key).isNotNull()).unionByName(settled(numbered)).withColumn(key, never_null)
 
 
 def settled(rows: DataFrame) -> DataFrame:
