@@ -70,8 +70,8 @@ def year_month(date_col: ColumnOrName) -> Column:
 
 
 def amenity_list(c: ColumnOrName) -> Column:
-    """Amenity text, a JSON list of strings, to ``array<string>``; invalid text gives null."""
-    return F.from_json(_col(c), "array<string>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    """Amenity text, a list of strings in single or double quotes, to ``array<string>``; invalid text gives null."""
+    return F.from_json(_col(c), "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
 
 
 def format_amenities(c: ColumnOrName) -> Column:

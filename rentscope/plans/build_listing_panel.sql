@@ -1,4 +1,4 @@
--- The cleaned listing-month panel. Text that is not a JSON list holds no amenities.
+-- The cleaned listing-month panel. Amenities are lists in double or in single quotes; other text holds none.
 WITH d AS (SELECT DISTINCT * FROM listing_snapshots),
 p AS (
   SELECT *, CAST(month(try_strptime(last_scraped, '%Y-%m-%d')) AS INTEGER) AS month,
@@ -38,13 +38,18 @@ cleaned AS (
          coalesce(regexp_replace(regexp_replace(replace(regexp_replace(regexp_replace(k.description, '[^\x00-\x7F]+', '', 'g'),
                 '<[^\n]*?>', ' ', 'g'), chr(10), ' '), '^[ \t\n\x0B\f\r\x1C-\x1F]+', '', 'g'),
                 '[ \t\n\x0B\f\r\x1C-\x1F]+$', '', 'g'), '') AS description_clean,
-         k.amenities AS amen_json
+         CASE WHEN k.amenities LIKE '[''%' THEN replace(k.amenities, '''', '"') ELSE k.amenities END AS amen_json
   FROM k LEFT JOIN tot ON tot.listing_id = k.id
-), out AS (
+), listed AS (
   SELECT *, CASE WHEN json_valid(amen_json) AND json_type(amen_json) = 'ARRAY'
                  THEN array_to_string(list_sort(list_transform(CAST(json_extract_string(amen_json, '$[*]') AS VARCHAR[]), lambda x: lower(x))), ', ')
-                 ELSE '' END AS amen_clean
+                 ELSE '' END AS amen_list
   FROM cleaned
+), out AS (
+  SELECT *, regexp_replace(regexp_replace(replace(regexp_replace(regexp_replace(amen_list, '[^\x00-\x7F]+', '', 'g'),
+                '<[^\n]*?>', ' ', 'g'), chr(10), ' '), '^[ \t\n\x0B\f\r\x1C-\x1F]+', '', 'g'),
+                '[ \t\n\x0B\f\r\x1C-\x1F]+$', '', 'g') AS amen_clean
+  FROM listed
 )
 SELECT id, host_id, city, name_clean AS name, description_clean AS description, superhost AS host_is_superhost,
        neighbourhood_cleansed, latitude, longitude, property_type, room_type, accommodates, bathrooms,

@@ -1,6 +1,6 @@
--- Typed fields of every snapshot row. Text that is not a JSON list holds no amenities.
+-- Typed fields of every snapshot row. Amenities are lists in double or in single quotes; other text holds none.
 WITH r AS (
-  SELECT *, amenities AS amen_json
+  SELECT *, CASE WHEN amenities LIKE '[''%' THEN replace(amenities, '''', '"') ELSE amenities END AS amen_json
   FROM listing_snapshots
 )
 SELECT id, scrape_id,

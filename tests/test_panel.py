@@ -89,7 +89,7 @@ def test_price_percent_flag_and_bathroom_parsing(spark):
 
 def test_amenities_and_sanitising(spark):
     got = _one(spark, text.format_amenities, ['["Wifi", "TV", "air"]', "[]", "", "not json", None, "['Oven', 'bbq']"])
-    assert got == ["air, tv, wifi", "", "", "", "", ""]
+    assert got == ["air, tv, wifi", "", "", "", "", "bbq, oven"]
     assert _one(spark, text.sanitize_text, ["A<b\nc> <br />é hi", None, "  x\r\n"]) == ["A<b c>   hi", "", "x"]
 
 
@@ -119,7 +119,7 @@ def test_listing_panel_on_odd_hand_built_rows(spark):
     base = dict(city="Testville", name="Nice <b>flat</b>\nnear park", description="Quiet place", host_id=9,
                 host_is_superhost="t", neighbourhood_cleansed="Centre", latitude=1.0, longitude=2.0,
                 property_type="Flat", room_type="Entire home/apt", bathrooms=1.0, bedrooms=1.5, beds=2.0,
-                amenities='["Wifi", "Oven"]', minimum_nights=2,
+                amenities="['Wifi', 'Café <b>corner</b>', 'Oven']", minimum_nights=2,
                 **{c: 4.5 for c in ["review_scores_rating", "review_scores_accuracy", "review_scores_cleanliness",
                                     "review_scores_checkin", "review_scores_communication",
                                     "review_scores_location", "review_scores_value"]})
@@ -139,7 +139,7 @@ def test_listing_panel_on_odd_hand_built_rows(spark):
     assert {r.id for r in got} == {1}
     assert len(got) == 8
     r = got[0]
-    assert r.name == "Nice  flat  near park" and r.bedrooms == 1 and r.amenities == "oven, wifi"
+    assert r.name == "Nice  flat  near park" and r.bedrooms == 1 and r.amenities == "caf  corner , oven, wifi"
     assert r.total_reviews == 1 and math.isclose(r.log_price, math.log1p(100.0))
 
 
@@ -151,11 +151,12 @@ def test_monthly_files_are_combined_by_column_name(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(1, "Loft", "$10.00"), (2, "Barn", "$20.00")]
 
 
-def test_only_json_lists_hold_amenities(spark):
+def test_amenity_lists_may_use_either_quotes(spark):
     from rentscope.functions.text import format_amenities
 
-    texts = spark.createDataFrame([('["Wifi", "TV"]',), ("['Wifi', 'TV']",), ("Wifi",), (None,)], "a string")
-    assert [r[0] for r in texts.select(format_amenities("a")).collect()] == ["tv, wifi", "", "", ""]
+    texts = ['["Wifi", "TV"]', "['Wifi', 'TV']", """['TV', "Chef's knife"]""", "Wifi", "['Wifi'", None]
+    rows = spark.createDataFrame([(text,) for text in texts], "a string")
+    assert [r[0] for r in rows.select(format_amenities("a")).collect()] == ["tv, wifi", "tv, wifi", "chef's knife, tv", "", "", ""]
 
 
 def test_building_the_panel_plan_starts_no_job(spark, sf001):
