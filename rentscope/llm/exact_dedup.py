@@ -18,8 +18,8 @@ into the exact step and never changes the result.
 
 Results on odd input: a null text counts as empty, and all texts without a
 visible character are equal to each other; a null id loses against any other;
-fully repeated rows leave one row; an empty table gives an empty result; all
-columns of the input are returned, whatever their names. Columns made here
+of fully repeated rows one is kept; an empty table gives an empty result; texts are hashed whole,
+however long; all columns of the input are returned, whatever their names. Columns made here
 start with ``_copy``.
 """
 
@@ -72,25 +72,27 @@ def flag_possible_copies(rows: DataFrame, filter_table: DataFrame, hashed: str,
         .drop("_copy_word", "_copy_mask")
 
 
-def _rank(length: Column, key: str) -> Column:
+def _rank(length: Column, key: str, *more: str) -> Column:
     """Largest for the row that stays."""
-    return F.struct(length, (-F.col(key)).alias("key"))
+    return F.struct(length, (-F.col(key)).alias("key"), *more)
 
 
 def label_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: the id that stays for its text, the number of equal texts, and the hash."""
+    # the row number tells repeated rows apart; it is written, so it stays the same
     rows = settled(documents.select(F.col(key), F.char_length(text_or_empty(text)).alias("length"),
-                                    text_hash(text).alias("text_sha256")))
+                                    text_hash(text).alias("text_sha256"), F.monotonically_increasing_id().alias("row")))
     words = _filter_words(rows.count())
     flagged = flag_possible_copies(rows, repeated_bits(rows, "text_sha256", words), "text_sha256", words)
     unique = flagged.where(~F.col("_copy_possible")).select(
-        key, F.col(key).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
+        key, F.col(key).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
     possible = flagged.where("_copy_possible")
     groups = possible.groupBy("text_sha256").agg(
-        F.max_by(key, _rank(F.col("length"), key)).alias("keep_id"), F.count("*").alias("group_size"))
-    repeated = possible.select(key, "text_sha256").join(groups, "text_sha256")
-    return unique.unionByName(repeated).select(
-        key, "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        F.max_by(F.struct(F.col(key).alias("id"), "row"), _rank(F.col("length"), key, "row")).alias("keep"),
+        F.count("*").alias("group_size"))
+    repeated = possible.select(key, "row", "text_sha256").join(groups, "text_sha256").select(
+        key, F.col("keep.id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
+    return unique.unionByName(repeated)
 
 
 def drop_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -103,7 +105,7 @@ def drop_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     best = possible.groupBy("_copy_hash").agg(F.max_by(
         F.struct(*[F.col(f"`{c}`") for c in documents.columns]),
         _rank(F.char_length(text_or_empty(text)), key)).alias("_copy_row"))
-    return flagged.where(~F.col("_copy_possible")).select(*documents.columns) \
+    return flagged.where(~F.col("_copy_possible")).select(*[F.col(f"`{c}`") for c in documents.columns]) \
         .unionByName(best.select("_copy_row.*"))
 
 

@@ -66,7 +66,7 @@ class CollisionIndex:
         waiting = self.ids != query_id
         wanted = min(k, int(waiting.sum()))
         low = high = [int(np.searchsorted(line, c)) for line, c in zip(self.sorted, centre)]
-        half = float(np.linalg.norm(query)) / 16
+        half = float(np.linalg.norm(query)) / 16 or float(np.abs(query).max())  # squares of tiny numbers are 0
         while wanted:
             new_low = [int(np.searchsorted(line, c - half, "left")) for line, c in zip(self.sorted, centre)]
             new_high = [int(np.searchsorted(line, c + half, "right")) for line, c in zip(self.sorted, centre)]

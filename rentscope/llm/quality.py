@@ -17,7 +17,8 @@ reads a document once, where it lies.
 Results on odd input: a null, empty or blank text has log weight 0; a null id
 gets noise like any other; repeated rows get equal weights and stay or go together;
 without any labelled good document everything is kept; an empty table gives an
-empty result; all columns of the input are returned by ``keep_good``.
+empty result; texts are read whole, however long; all columns of the input are returned by
+``keep_good``, whatever their names.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def log_ratios(documents: DataFrame, good: DataFrame, key: str = "doc_id", text:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(raw[used]), pa.array(target[used])],
                                          ["bucket", "raw", "target"])
 
-    marked = documents.join(F.broadcast(good.where("not held_out")), key, "left") \
+    marked = documents.select(key, text).join(F.broadcast(good.where("not held_out")), key, "left") \
         .select(text_or_empty(text), F.col("held_out").isNotNull())
     counts = marked.mapInArrow(count, "bucket long, raw long, target long") \
         .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
@@ -92,7 +93,10 @@ def with_log_weight(documents: DataFrame, ratios: np.ndarray, text: str = "text"
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(weights, pa.float64())],
                                              [*batch.schema.names, "_log_weight"])
 
-    return documents.mapInArrow(score, T.StructType([*documents.schema.fields, T.StructField("_log_weight", T.DoubleType())]))
+    # columns travel under numbers, as their names may hold anything
+    numbered = documents.toDF(*[f"c{i}" for i in range(len(documents.columns))])
+    return numbered.mapInArrow(score, T.StructType([*numbered.schema.fields, T.StructField("_log_weight", T.DoubleType())])) \
+        .toDF(*documents.columns, "_log_weight")
 
 
 def gumbel_noise(key: str) -> Column:

@@ -18,8 +18,8 @@ first cut down to short aligned excerpts that may hold an end of a repeat:
    per excerpt and updates the order and whether neighbours have a window in common.
    Anchors with more than ``CROWDED`` differing surroundings count their windows by hash instead.
 
-Results on odd input: null and short texts lose nothing; documents without an id are
-compared like all others; repeated rows are repeats of each other; an empty table gives an empty result.
+Results on odd input: null and short texts lose nothing; documents without an id, or
+with one that others have too, are compared like all others; repeated rows are repeats of each other; an empty table gives an empty result.
 Ids must be unique for the rest (rows that share an id are judged as one place).
 """
 

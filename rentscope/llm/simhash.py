@@ -18,7 +18,7 @@ Results on odd input: a text without words (or null) has fingerprint zero and is
 like any other; a text shorter than a shingle is hashed whole; a null id joins
 its group and links others, but is never its name (a group without any id has none); repeated rows share a
 component; an empty table gives an empty result. ``drop_near_copies`` returns all columns unchanged; of a group,
-a row without an id stays only if no row has one, and then one stays.
+a row without an id of its own stays only if no row has one, and then one stays. Texts are read whole, however long.
 """
 
 from __future__ import annotations

@@ -28,16 +28,22 @@ def text_or_empty(column: str | Column = "text") -> Column:
 
 
 def with_own_ids(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` with numbers of their own, from the largest long down, for nulls in the long column ``key``.
+    """``rows`` with numbers of their own, from the largest long down, where the long column ``key`` is null or
+    holds an id that other rows have too.
 
-    Rows that had none are written once, so that their numbers are the same each time they are read.
+    Such rows are written once, so that their numbers are the same each time they are read.
     """
-    missing = rows.where(F.col(key).isNull())
+    shared = settled(rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key))
+    some_shared, nameless = not shared.isEmpty(), rows.where(F.col(key).isNull())
     never_null = F.coalesce(key, F.lit(0))  # known to the planner, so that joins share one shuffle of the rows
-    if missing.isEmpty():
+    if not some_shared and nameless.isEmpty():
         return rows.withColumn(key, never_null)
-    numbered = missing.withColumn(key, F.lit((1 << 63) - 1) - F.monotonically_increasing_id())
-    return rows.where(F.col(key).isNotNull()).unionByName(settled(numbered)).withColumn(key, never_null)
+    named = rows.where(F.col(key).isNotNull())
+    if some_shared:
+        nameless = nameless.unionByName(named.join(shared, key, "left_semi"))
+        named = named.join(shared, key, "left_anti")
+    numbered = settled(nameless.withColumn(key, F.lit((1 << 63) - 1) - F.monotonically_increasing_id()))
+    return named.unionByName(numbered).withColumn(key, never_null)
 
 
 def settled(rows: DataFrame) -> DataFrame:
