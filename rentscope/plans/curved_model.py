@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.plans.models import AdditiveModel, fit_additive, model_rows, prepare_features, split_metrics
-from rentscope.plans.scoring import new_model_path
+from rentscope.session import new_folder
 from rentscope.sources.tables import read_table
 
 # Axes in the order in which their trees are fitted: those with numbers that can bend first.
@@ -122,4 +122,4 @@ def train_curved_additive_model(scores: DataFrame, snapshots: DataFrame, model_p
 
 def run_train_curved_additive_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_curved_additive_model(read_table(spark, data_dir, "listing_scores"),
-                                       read_table(spark, data_dir, "listing_snapshots"), new_model_path(spark))
+                                       read_table(spark, data_dir, "listing_snapshots"), new_folder(spark, "curved-model"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rentscope.operators.quantiles import exact_percentiles
 from rentscope.operators.sampling import seeded_hash, stratified_pick
 from rentscope.plans.baselines import DECILES, neighbourhood_log_means, observed_rows, quantile_bin
+from rentscope.session import new_folder
 from rentscope.sources.tables import read_table
 
 
@@ -74,7 +75,10 @@ def sample_listings(scores: DataFrame, n: int = 2000, seed: int = 42) -> DataFra
 
 
 def run_split_listings_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_listings_stratified(read_table(spark, data_dir, "listing_scores"))
+    path = new_folder(spark, "split")  # below the checkpoint folder, which is set from here on
+    split = split_listings_stratified(read_table(spark, data_dir, "listing_scores")).checkpoint()
+    write_split_ids(split, path)
+    return split
 
 
 def run_row_level_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,6 +66,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new folder below the checkpoint folder, for what a job writes when it is given no place."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024,
                            minimum: int = 8, maximum: int = 100_000) -> int:
     """Shuffle partition count that keeps each partition near ``partition_bytes``.

@@ -52,8 +52,8 @@ def test_weighted_panel_split_and_fill(spark, sf001, tmp_path):
     want = train.agg(F.median("bedrooms")).collect()[0][0]
     assert math.isclose(stats.collect()[0].bedrooms, want)
     panel.save_weighted_panel(built, stats, str(tmp_path / "out"))
-    assert spark.read.parquet(str(tmp_path / "out" / "train_dataset.parquet")).count() == int((pdf.split == "train").sum())
-    assert spark.read.json(str(tmp_path / "out" / "imputation_stats.json")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "out" / "panel" / "split=train")).count() == int((pdf.split == "train").sum())
+    assert spark.read.json(str(tmp_path / "out" / "fill_values")).count() == 1
 
 
 def test_csv_round_trip_with_multiline_text(spark, tmp_path):
