@@ -7,7 +7,7 @@ under which the observed prices of training rows are most likely. Rows of the sa
 each other: an expert's answer for a row leaves that listing's own training rows out.
 
 The likelihood is concave in the weights. It is raised by Newton steps that stay within the
-weights allowed; each step needs one aggregation of 14 sums over the rows, whatever their number.
+weights allowed; each step is one aggregation over the rows, whatever their number.
 For comparison, the other gate takes each row's weights from the additive model's contributions.
 """
 
