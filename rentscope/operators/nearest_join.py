@@ -37,7 +37,7 @@ def _cube(level: int) -> Column:
     part = F.lit(0).cast("long")
     for axis in "xyz":
         part = part * 8 ** level + F.shiftright(F.col(f"_{axis}"), 3 * (LEVELS - level))
-    return part if level else F.lit(0).cast("long")
+    return part
 
 
 def _smallest_cubes(targets: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def nearest_join(queries: DataFrame, targets: DataFrame, k: int, digits: int = 6
     at_place = Window.partitionBy("q_lat", "q_lon")
     outward = at_place.orderBy("farthest").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     margin = 2 * math.sin(_ROUNDING / EARTH_RADIUS_MILES / 2)
-    near = places.withColumn("cube", F.lit(0).cast("long"))
+    # all begin in cube 0; written as a literal, it would leave the first join without a key
+    near = places.withColumn("cube", F.pmod(F.xxhash64("q_lat"), F.lit(1)))
     for level in range(1, LEVELS + 1):
         boxes = smallest.groupBy(_cube(level - 1).alias("cube"), _cube(level).alias("inner")).agg(
             F.sum("ids").alias("ids"), *[F.min(f"lo_{a}").alias(f"lo_{a}") for a in "xyz"],
