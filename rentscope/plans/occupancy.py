@@ -17,11 +17,12 @@ REVIEW_SHARE = 0.6
 CALENDAR_SHARE = 0.3
 
 
-def listing_calendar_rates(calendar: DataFrame) -> DataFrame:
-    """Per listing and month: vacant and reserved nights, occupancy and mean nightly rates.
+def latest_nights(calendar: DataFrame) -> DataFrame:
+    """One row per listing and night as its latest scrape published it: ``reserved`` (1 booked or blocked,
+    0 vacant) and ``rate``.
 
-    Rows are dealt once, by listing and month. That also brings the scrapes of a night together, so the
-    latest one is picked without a second shuffle. ``reserved`` counts nights that are booked or blocked.
+    Rows are dealt once, by listing and month (``date``). That also brings the scrapes of a night together, so
+    the latest one is picked without a second shuffle.
     """
     rate = parse_price("price")
     published = calendar.select(
@@ -29,9 +30,13 @@ def listing_calendar_rates(calendar: DataFrame) -> DataFrame:
         F.when(F.col("available") == "t", 0).when(F.col("available") == "f", 1).alias("reserved"),
         F.when((rate > 0) & (rate < float("inf")), rate).alias("rate"),
     ).where(F.col("night").isNotNull()).withColumn("date", F.trunc("night", "month").cast("date"))
-    nights = published.repartition("listing_id", "date").groupBy("listing_id", "date", "night").agg(
+    return published.repartition("listing_id", "date").groupBy("listing_id", "date", "night").agg(
         F.max_by("reserved", "scrape_id").alias("reserved"), F.max_by("rate", "scrape_id").alias("rate"))
-    return nights.groupBy("listing_id", "date").agg(
+
+
+def listing_calendar_rates(calendar: DataFrame) -> DataFrame:
+    """Per listing and month: vacant and reserved nights, occupancy and mean nightly rates."""
+    return latest_nights(calendar).groupBy("listing_id", "date").agg(
         F.count_if(F.col("reserved") == 0).alias("vacant_days"),
         F.count_if(F.col("reserved") == 1).alias("reserved_days"),
         F.avg(F.col("reserved").cast("double")).alias("occupancy"),
@@ -40,6 +45,39 @@ def listing_calendar_rates(calendar: DataFrame) -> DataFrame:
     )
 
 
+def listing_revenue_report(calendar: DataFrame, as_of: str = "2025-05-01") -> DataFrame:
+    """Revenue, mean rate, occupancy and revenue per night of each listing over the twelve months (``ttm_``) and the
+    90 days (``l90d_``) before ``as_of``.
+
+    Reserved nights may be blocked instead of booked, so revenue is an upper bound. It is null where no reserved
+    night has a rate. Listings without a night in the twelve months are left out.
+    """
+    end = F.lit(as_of).cast("date")
+    starts = {"ttm": F.add_months(end, -12), "l90d": F.date_sub(end, 90)}
+    nights = latest_nights(calendar).where((F.col("night") >= starts["ttm"]) & (F.col("night") < end))
+
+    sums = []
+    for period, start in starts.items():
+        inside = F.col("night") >= start
+        reserved = inside & (F.col("reserved") == 1)
+        sums += [F.sum(F.when(reserved, F.col("rate"))).alias(f"{period}_earned"),
+                 F.avg(F.when(inside, F.col("rate"))).alias(f"{period}_avg_rate"),
+                 F.count_if(reserved).alias(f"{period}_reserved_days"),
+                 F.count_if(inside & (F.col("reserved") == 0)).alias(f"{period}_available_days")]
+    totals = nights.groupBy("listing_id").agg(*sums)
+
+    columns = []
+    for period in starts:
+        days = F.col(f"{period}_reserved_days")
+        total = days + F.col(f"{period}_available_days")
+        revenue = F.when(days == 0, 0.0).otherwise(F.col(f"{period}_earned"))
+        columns += [revenue.alias(f"{period}_revenue"), F.col(f"{period}_avg_rate"),
+                    F.try_divide(days, total).alias(f"{period}_occupancy"),
+                    F.try_divide(revenue, total).alias(f"{period}_revpar"),
+                    days, F.col(f"{period}_available_days"), total.alias(f"{period}_total_days")]
+    return totals.select("listing_id", *columns)
+
+
 def blended_occupancy_weights(snapshots: DataFrame, reviews: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per listing and month with a priced snapshot: occupancy by reviews, by the calendar, and their weighted mean.
 
@@ -62,6 +100,10 @@ def run_listing_calendar_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_calendar_rates(read_table(spark, data_dir, "listing_calendar"))
 
 
+def run_listing_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing_revenue_report(read_table(spark, data_dir, "listing_calendar"))
+
+
 def run_blended_occupancy_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return blended_occupancy_weights(read_table(spark, data_dir, "listing_snapshots"),
                                      read_table(spark, data_dir, "guest_reviews"),

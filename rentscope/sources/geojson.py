@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,17 @@ def read_geojson(spark: SparkSession, path: str, city: str) -> DataFrame:
     )
 
 
+def _area_name() -> Column:
+    return F.coalesce(F.col("f.properties.neighbourhood"), F.col("f.properties.AREA_NAME"))
+
+
+def area_rings(collections: DataFrame) -> DataFrame:
+    """Name and rings of every feature that has both."""
+    feats = collections.select("city", F.explode("features").alias("f"))
+    return feats.select("city", _area_name().alias("name"), F.col("f.geometry.coordinates").alias("rings")) \
+        .where(F.col("name").isNotNull() & (F.size(F.get("rings", F.lit(0))) > 0))
+
+
 def flatten_areas(collections: DataFrame) -> DataFrame:
     """One row per feature: the area name from whichever property field the city
     uses (``neighbourhood``, else ``AREA_NAME``), its group, and the point count
@@ -33,7 +44,7 @@ def flatten_areas(collections: DataFrame) -> DataFrame:
     lats = F.transform(ring, lambda p: p[1])
     return feats.select(
         "city",
-        F.coalesce(F.col("f.properties.neighbourhood"), F.col("f.properties.AREA_NAME")).alias("area_name"),
+        _area_name().alias("area_name"),
         F.col("f.properties.neighbourhood_group").alias("area_group"),
         F.size(ring).cast("int").alias("n_points"),
         F.array_min(lons).alias("min_lon"), F.array_max(lons).alias("max_lon"),

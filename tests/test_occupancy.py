@@ -11,6 +11,7 @@ from rentscope.plans import duckdb_statement, occupancy
 
 JOBS = {
     "listing_calendar_rates": occupancy.run_listing_calendar_rates,
+    "listing_revenue_report": occupancy.run_listing_revenue_report,
     "blended_occupancy_weights": occupancy.run_blended_occupancy_weights,
 }
 
@@ -31,3 +32,15 @@ def test_latest_scrape_decides_even_with_nulls(spark):
     got = {r.date: tuple(r)[2:] for r in occupancy.listing_calendar_rates(calendar).collect()}
     assert got == {datetime.date(2025, 1, 1): (1, 1, 0.5, 80.0, 80.0),
                    datetime.date(2025, 2, 1): (0, 0, None, None, None)}
+
+
+def test_revenue_by_hand(spark):
+    # Made-up calendar rows for the test: the first listing earns in both periods, the second has no rates.
+    rows = [(1, 10, "2024-04-30", "f", "$900.00"), (1, 10, "2024-05-01", "f", "$100.00"), (1, 10, "2025-01-30", "t", "$50.00"),
+            (1, 10, "2025-01-31", "f", "$60.00"), (1, 10, "2025-02-01", "f", None), (1, 10, "2025-05-01", "f", "$900.00"),
+            (2, 10, "2025-04-30", "f", ""), (3, 10, "2024-06-01", None, "$70.00"), (4, 10, "2025-05-01", "t", "$70.00")]
+    calendar = spark.createDataFrame(rows, "listing_id long, scrape_id long, date string, available string, price string")
+    got = {r.listing_id: tuple(r)[1:] for r in occupancy.listing_revenue_report(calendar).collect()}
+    assert got == {1: (160.0, 70.0, 0.75, 40.0, 3, 1, 4, 60.0, 60.0, 1.0, 30.0, 2, 0, 2),
+                   2: (None, None, 1.0, None, 1, 0, 1, None, None, 1.0, None, 1, 0, 1),
+                   3: (0.0, 70.0, None, None, 0, 0, 0, 0.0, None, None, None, 0, 0, 0)}
