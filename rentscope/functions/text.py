@@ -74,6 +74,11 @@ def amenity_list(c: ColumnOrName) -> Column:
     return F.from_json(_col(c), "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
 
 
+def amenity_set(c: ColumnOrName) -> Column:
+    """The distinct amenities of a list text, trimmed and lower-cased; invalid or null text gives null."""
+    return F.array_distinct(F.transform(amenity_list(c), lambda x: F.lower(F.trim(x))))
+
+
 def format_amenities(c: ColumnOrName) -> Column:
     """Amenity list text to lower-cased items sorted and joined by ', ';
     invalid, null or empty lists give ''."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.functions.text import (
-    amenity_list, bathrooms_numeric, bathrooms_type, flag_to_int, format_amenities, parse_iso_date,
+    amenity_set, bathrooms_numeric, bathrooms_type, flag_to_int, format_amenities, parse_iso_date,
     parse_price, parse_rate, sanitize_text, year_month,
 )
 from rentscope.operators.reshape import distinct_by_key
@@ -69,8 +69,7 @@ def latest_per_listing(snapshots: DataFrame, columns: list[str]) -> DataFrame:
 def amenity_frequency(snapshots: DataFrame) -> DataFrame:
     """Listings offering each amenity in their latest snapshot, and their share of all listings."""
     latest = latest_per_listing(snapshots, ["amenities"])
-    items = F.array_distinct(F.transform(amenity_list("amenities"), lambda x: F.lower(F.trim(x))))
-    offered = latest.select("id", F.explode(items).alias("amenity")).where(F.col("amenity").isNotNull())
+    offered = latest.select("id", F.explode(amenity_set("amenities")).alias("amenity")).where(F.col("amenity").isNotNull())
     counts = offered.groupBy("amenity").agg(F.count("*").alias("n_listings"))
     total = latest.agg(F.count("*")).scalar()  # all listings, computed once
     return counts.select("amenity", "n_listings", (F.col("n_listings") / total).alias("share"))
