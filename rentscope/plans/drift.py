@@ -25,7 +25,7 @@ from rentscope.sources.tables import read_table
 
 NUMBERS = ["price", "accommodates", "bedrooms", "beds", "minimum_nights", "review_scores_rating", "price_error"]
 TEXTS = ["room_type", "property_type", "neighbourhood_cleansed", "host_is_superhost"]
-SLICES = 256
+SLICE_ROWS = 500_000  # counts that a task compares at a time
 _FEATURE = ["city", "feature"]
 
 
@@ -77,8 +77,10 @@ def _gaps(values: pd.DataFrame, scrapes: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["city", "feature", "scrape_id", "slice", "low", "high", "last"])
 
 
-def _number_drift(counts: DataFrame, sides: DataFrame, slices: int) -> DataFrame:
+def _number_drift(counts: DataFrame, sides: DataFrame, slice_rows: int) -> DataFrame:
     numbers = counts.where(F.col("number").isNotNull())
+    largest = numbers.groupBy(*_FEATURE).count().agg(F.max("count")).first()[0] or 0
+    slices = largest // slice_rows + 2
     edges = numbers.groupBy(*_FEATURE).agg(
         F.percentile_approx("number", F.array(*[F.lit(i / slices) for i in range(1, slices)])).alias("edges"))
     values = numbers.join(edges, _FEATURE).select(
@@ -95,13 +97,13 @@ def _number_drift(counts: DataFrame, sides: DataFrame, slices: int) -> DataFrame
         F.max(F.greatest(F.abs(F.col("start") + F.col("low")), F.abs(F.col("start") + F.col("high")))).alias("drift"))
 
 
-def monitor_market_drift(snapshots: DataFrame, scores: DataFrame, slices: int = SLICES) -> DataFrame:
+def monitor_market_drift(snapshots: DataFrame, scores: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """One row per city, scrape with earlier ones, and feature: drift from 0 (alike) to 1 (nothing in common), and the
     shares of nulls and the means on both sides. Drift is null where a side has no value."""
     checkpoint_dir(snapshots.sparkSession)
     counts = watched_values(snapshots, scores).checkpoint()
     sides = _sides(counts)
-    drift = _text_drift(counts, sides).unionByName(_number_drift(counts, sides, slices))
+    drift = _text_drift(counts, sides).unionByName(_number_drift(counts, sides, slice_rows))
     moved = F.when((F.col("filled") > 0) & (F.col("filled_before") > 0), F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("drift"))))
     return sides.join(drift, [*_FEATURE, "scrape_id"], "left").select(
         "city", "scrape_id", "feature", moved.alias("drift"),
