@@ -20,8 +20,9 @@ from rentscope.sources.tables import read_table
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per review id (rows sharing an id are copies)."""
-    return distinct_by_key(reviews, ["id"])
+    """One row per review (rows sharing an id are copies, of the same listing). With the listing in the key, tables
+    stored by listing need no shuffle here, and others are still dealt evenly."""
+    return distinct_by_key(reviews, ["listing_id", "id"])
 
 
 def dated_reviews(reviews: DataFrame) -> DataFrame:
