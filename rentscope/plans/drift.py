@@ -83,7 +83,8 @@ def _number_drift(counts: DataFrame, sides: DataFrame, slice_rows: int) -> DataF
     slices = largest // slice_rows + 2
     edges = numbers.groupBy(*_FEATURE).agg(
         F.percentile_approx("number", F.array(*[F.lit(i / slices) for i in range(1, slices)])).alias("edges"))
-    values = numbers.join(edges, _FEATURE).select(
+    # one row per city and feature, with a value for every slice_rows counts: small beside the counts, whose rows stay put
+    values = numbers.join(F.broadcast(edges), _FEATURE).select(
         *_FEATURE, F.size(F.filter("edges", lambda e: e < F.col("number"))).alias("slice"), "scrape_id", "number", "n")
     scrapes = sides.where((F.col("filled") > 0) & (F.col("filled_before") > 0)).join(
         values.select(*_FEATURE, "slice").distinct(), _FEATURE).select(*_FEATURE, "slice", "scrape_id", "filled", "filled_before")
