@@ -12,14 +12,14 @@
   is floored at 1e-9, and the result reports each expert's peak price and the
   revenue-maximising bucket of the mixture.
 
-Expert distributions are small tables (one row per context and occupied
-bucket); the per-row mixture is a join on the context and a partial
-aggregation per (row, bucket).
+Expert distributions are small tables (one row per context, with its share of
+every occupied bucket). They are joined to the rows, and each row's mixture is
+computed in place, so rows are neither multiplied by their buckets nor shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.plans.panel import occupancy_rate
@@ -84,6 +84,21 @@ def _gates() -> list[tuple[str, Column]]:
     return [(e, F.when(total == 0, uniform).otherwise(F.abs(F.col(f"p_{e}")) / total)) for e in EXPERTS]
 
 
+def _middle(bucket: Column) -> Column:
+    return bucket * BUCKET + BUCKET / 2
+
+
+def _expert_prices(train: DataFrame, expert: str, buckets: Column) -> DataFrame:
+    """Per context of an expert: its peak price, and the share of training rows in each of ``buckets`` (null for none)."""
+    context = f"c_{expert}"
+    found = train.groupBy(context, "bucket").agg(F.count("*").alias("c")).groupBy(context).agg(
+        F.sum("c").alias("n"), F.map_from_entries(F.collect_list(F.struct("bucket", "c"))).alias("counts"),
+        F.max(F.struct("c", (-F.col("bucket")).alias("nb"))).alias("peak"))
+    return found.withColumn("buckets", buckets).select(
+        context, _middle(-F.col("peak.nb")).alias(f"peak_price_{expert}"),
+        F.transform("buckets", lambda b: F.try_element_at("counts", b) / F.col("n")).alias(f"at_{expert}"))
+
+
 def expert_mixture_peak(scores: DataFrame, floor: float = 1e-9) -> DataFrame:
     """Per observed additive-model row: gating weights, each expert's peak price, and the
     mixture's peak and revenue-maximising price."""
@@ -95,36 +110,28 @@ def expert_mixture_peak(scores: DataFrame, floor: float = 1e-9) -> DataFrame:
                         F.floor(F.col("price") / BUCKET).cast("int").alias("bucket"),
                         *[_context(e).alias(f"c_{e}") for e in EXPERTS],
                         *[g.alias(f"v_{e}") for e, g in _gates()])
-    # expert distributions from training rows: P(bucket | context) per expert
-    long_train = keyed.where(F.col("split") == "train").select(
-        "bucket", F.inline(F.array(*[F.struct(F.lit(e).alias("expert"), F.col(f"c_{e}").alias("context"))
-                                     for e in EXPERTS])))
-    counts = long_train.groupBy("expert", "context", "bucket").agg(F.count("*").alias("c"))
-    dist = counts.withColumn("p", F.col("c") / F.sum("c").over(Window.partitionBy("expert", "context")))
-    peak_order = Window.partitionBy("expert", "context").orderBy(F.col("p").desc(), "bucket")
-    peaks = dist.withColumn("_r", F.row_number().over(peak_order)).where(F.col("_r") == 1).select(
-        "expert", "context", (F.col("bucket") * BUCKET + BUCKET / 2).alias("peak_price"))
-
-    long_rows = keyed.select("listing_id", "month", F.inline(F.array(*[
-        F.struct(F.lit(e).alias("expert"), F.col(f"c_{e}").alias("context"), F.col(f"v_{e}").alias("v"))
-        for e in EXPERTS])))
-    mixed = long_rows.join(dist.select("expert", "context", "bucket", "p"), ["expert", "context"]) \
-        .groupBy("listing_id", "month", "bucket").agg(F.sum(F.col("v") * F.col("p")).alias("q"))
-    mixed = mixed.withColumn("q", F.greatest(F.col("q"), F.lit(floor)))
-    mid = F.col("bucket") * BUCKET + BUCKET / 2
-    best = mixed.groupBy("listing_id", "month").agg(
-        F.max(F.struct(F.col("q"), (-F.col("bucket")).alias("nb"))).alias("_peak"),
-        F.max(F.struct((F.col("q") * mid).alias("rev"), (-F.col("bucket")).alias("nb"))).alias("_rev"))
-    best = best.select("listing_id", "month",
-                       (-F.col("_peak.nb") * BUCKET + BUCKET / 2).alias("mixture_peak_price"),
-                       (-F.col("_rev.nb") * BUCKET + BUCKET / 2).alias("recommended_price"))
-
-    expert_peaks = long_rows.join(peaks, ["expert", "context"], "left").groupBy("listing_id", "month").pivot(
-        "expert", list(EXPERTS)).agg(F.first("peak_price"))
-    expert_peaks = expert_peaks.select("listing_id", "month",
-                                       *[F.col(e).alias(f"peak_price_{e}") for e in EXPERTS])
-    out = keyed.select("listing_id", "month", "split", *[f"v_{e}" for e in EXPERTS])
-    return out.join(expert_peaks, ["listing_id", "month"], "left").join(best, ["listing_id", "month"], "left")
+    train = keyed.where(F.col("split") == "train")
+    buckets = train.agg(F.sort_array(F.collect_set("bucket"))).scalar()
+    rows = keyed.withColumn("buckets", buckets)
+    for e in EXPERTS:
+        # one row per value of the context, however many listings there are
+        rows = rows.join(F.broadcast(_expert_prices(train, e, buckets)), f"c_{e}", "left")
+
+    def weight(bucket: Column, at: Column) -> Column:
+        shares = [F.get(f"at_{e}", at) for e in EXPERTS]
+        q = sum((F.coalesce(F.col(f"v_{e}") * p, F.lit(0.0)) for e, p in zip(EXPERTS, shares)), F.lit(0.0))
+        return F.when(F.coalesce(*shares).isNotNull(),
+                      F.struct(F.greatest(q, F.lit(floor)).alias("q"), (-bucket).alias("nb")))
+
+    def revenue(x: Column) -> Column:
+        return F.struct((x["q"] * _middle(-x["nb"])).alias("rev"), x["nb"].alias("nb"))
+
+    gates, peaks = [f"v_{e}" for e in EXPERTS], [f"peak_price_{e}" for e in EXPERTS]
+    mixed = rows.select("listing_id", "month", "split", *gates, *peaks, F.transform("buckets", weight).alias("mixture"))
+    return mixed.select(
+        "listing_id", "month", "split", *gates, *peaks,
+        _middle(-F.array_max("mixture")["nb"]).alias("mixture_peak_price"),
+        _middle(-F.array_max(F.transform("mixture", revenue))["nb"]).alias("recommended_price"))
 
 
 def run_weighted_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,3 +37,9 @@ def test_mixture_on_a_small_market(spark):
     assert r.mixture_peak_price == 55.0
     # revenue: bucket 5 -> 0.875 * 55 = 48.1; bucket 12 -> 0.25 * 0.25 * 125 = 7.8
     assert r.recommended_price == 55.0
+
+
+def test_mixture_moves_no_rows(spark, sf001):
+    # every row has a share in each price bucket, so shuffling them multiplies the table
+    plan = pricing.run_expert_mixture_peak(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(c_location" in plan and "hashpartitioning(listing_id" not in plan
