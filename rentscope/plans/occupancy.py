@@ -6,6 +6,8 @@ in many scrapes. The latest scrape decides.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from rentscope.sources.tables import read_table
 
 REVIEW_SHARE = 0.6
 CALENDAR_SHARE = 0.3
+# Published nights that one task brings together.
+_TASK_NIGHTS = 1_000_000
 
 
 def latest_nights(calendar: DataFrame) -> DataFrame:
@@ -22,7 +26,8 @@ def latest_nights(calendar: DataFrame) -> DataFrame:
     0 vacant) and ``rate``.
 
     Rows are dealt once, by listing and month (``date``). That also brings the scrapes of a night together, so
-    the latest one is picked without a second shuffle.
+    the latest one is picked without a second shuffle. The number of partitions follows the number of rows: calendars
+    compress so well that partitions sized by their bytes would hold far more nights than fit in a task's memory.
     """
     rate = parse_price("price")
     published = calendar.select(
@@ -30,7 +35,8 @@ def latest_nights(calendar: DataFrame) -> DataFrame:
         F.when(F.col("available") == "t", 0).when(F.col("available") == "f", 1).alias("reserved"),
         F.when((rate > 0) & (rate < float("inf")), rate).alias("rate"),
     ).where(F.col("night").isNotNull()).withColumn("date", F.trunc("night", "month").cast("date"))
-    return published.repartition("listing_id", "date").groupBy("listing_id", "date", "night").agg(
+    partitions = max(calendar.sparkSession.sparkContext.defaultParallelism, math.ceil(calendar.count() / _TASK_NIGHTS))
+    return published.repartition(partitions, "listing_id", "date").groupBy("listing_id", "date", "night").agg(
         F.max_by("reserved", "scrape_id").alias("reserved"), F.max_by("rate", "scrape_id").alias("rate"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 from sqlcheck import assert_matches_sql
 
 from rentscope.plans import duckdb_statement, occupancy
@@ -44,3 +45,12 @@ def test_revenue_by_hand(spark):
     assert got == {1: (160.0, 70.0, 0.75, 40.0, 3, 1, 4, 60.0, 60.0, 1.0, 30.0, 2, 0, 2),
                    2: (None, None, 1.0, None, 1, 0, 1, None, None, 1.0, None, 1, 0, 1),
                    3: (0.0, 70.0, None, None, 0, 0, 0, 0.0, None, None, None, 0, 0, 0)}
+
+
+def test_tasks_hold_a_bounded_number_of_nights(spark, monkeypatch):
+    # Made-up calendar rows for the test. Repeated rates compress to almost nothing, so bytes say little about nights.
+    monkeypatch.setattr(occupancy, "_TASK_NIGHTS", 100)
+    calendar = spark.range(3000).selectExpr(
+        "id % 100 listing_id", "1L scrape_id", "string(date_add(date'2025-01-01', int(id / 100) * 31)) date", "'f' available", "'$50.00' price")
+    sizes = occupancy.latest_nights(calendar).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 3000 and max(r["count"] for r in sizes) < 250
