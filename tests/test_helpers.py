@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from rentscope.functions import geo, text
+from rentscope.functions.vectors import weighted_sum
 from rentscope.operators import reshape
 from rentscope.plans import explorer
 
@@ -84,3 +86,10 @@ def test_command_line_lists_jobs():
     names = jobs()
     assert {"find_comparables_batch", "build_listing_panel", "load_neighbourhood_areas"} <= set(names)
     assert all(callable(f) for f in names.values())
+
+
+def test_weighted_sum_of_sparse_and_dense_vectors(spark):
+    rows = spark.createDataFrame([(0, Vectors.dense(1.0, 0.0, 2.0)), (1, Vectors.sparse(3, {2: 2.0})), (2, Vectors.sparse(3, {}))],
+                                 ["id", "v"])
+    sums = rows.orderBy("id").select(weighted_sum(F.col("v"), [0.5, 9.0, -3.0]).alias("s"))
+    assert [r.s for r in sums.collect()] == [-5.5, -6.0, 0.0]
